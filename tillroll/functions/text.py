@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space by Unicode rules: spaces, tabs, no-break
-# spaces and the other separators that ``trim`` leaves in place.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# White space by Unicode rules: tab, line feed, vertical tab, form feed,
+# carriage return, the information separators U+001C to U+001F, next line
+# U+0085, and every space separator (no-break spaces included).  ``trim``
+# removes only the plain space.
+WHITE_SPACE_CLASS = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\p{Z}]"
+_EDGE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 
 
 def normalize_item(col: Column | str) -> Column:
