@@ -133,22 +133,21 @@ def _pair_sums(cols: Sequence[str], p: float):
     return run
 
 
-def silhouette_samples(
+def label_distance_sums(
     df: DataFrame, cols: Sequence[str], label: str, key: str = "customer_id", p: float = 2.0
-) -> DataFrame:
-    """(key, label, silhouette) for every row; null when there is only one label.
+) -> tuple[DataFrame, DataFrame]:
+    """Summed Minkowski-``p`` distance from every point to every label's points.
 
-    a = mean distance to the other members of the point's cluster, b = least
-    mean distance to another cluster, s = (b - a) / max(a, b), 0 when both are
-    0 or when the point is alone in its cluster.  Distance is Minkowski ``p``.
+    Returns (sums, points): ``sums`` has one row per (distinct point ``_pt``,
+    reference label) with the summed distance ``_sum`` and the label's point
+    count ``_w``; ``points`` maps each row's ``key`` to its ``_pt`` and label.
     """
     lab = F.col(label).cast("string")
     pts = df.select(key, lab.alias("_label"), *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(cols)])
     coords = [f"_x{i}" for i in range(len(cols))]
-    distinct = pts.groupBy("_label", *coords).agg(F.count(F.lit(1)).cast("double").alias("_w"))
-    distinct = distinct.withColumn("_pt", F.xxhash64("_label", *coords))
+    pts = pts.withColumn("_pt", F.xxhash64("_label", *coords))
+    distinct = pts.groupBy("_pt", "_label", *coords).agg(F.count(F.lit(1)).cast("double").alias("_w"))
     n_distinct = one_row(distinct.select(F.count(F.lit(1)).alias("n")))["n"]
-    n_labels = one_row(pts.select(F.count_distinct("_label").alias("k")))["k"]
     blocks = max(1, math.ceil(n_distinct / BLOCK_POINTS))
     blocked = distinct.withColumn("_blk", F.pmod(F.col("_pt"), F.lit(blocks)))
     # Every block meets every block: each point is sent once per block as a
@@ -172,10 +171,25 @@ def silhouette_samples(
         .groupBy("_pt", "_ref_label")
         .agg(F.sum("_sum").alias("_sum"), F.sum("_w").alias("_w"))
     )
-    own = distinct.select("_pt", "_label")
+    return sums, pts.select(key, "_label", "_pt")
+
+
+def silhouette_samples(
+    df: DataFrame, cols: Sequence[str], label: str, key: str = "customer_id", p: float = 2.0
+) -> DataFrame:
+    """(key, label, silhouette) for every row; null when there is only one label.
+
+    a = mean distance to the other members of the point's cluster, b = least
+    mean distance to another cluster, s = (b - a) / max(a, b), 0 when both are
+    0 or when the point is alone in its cluster.  Distance is Minkowski ``p``.
+    Coincident rows are separate points at distance 0.
+    """
+    n_labels = one_row(df.select(F.count_distinct(label).alias("k")))["k"]
+    sums, pts = label_distance_sums(df, cols, label, key, p)
+    own = pts.select("_pt", "_label").distinct()
     per = sums.join(own, "_pt")
     is_own = F.col("_ref_label") == F.col("_label")
-    scored = per.groupBy("_pt", "_label").agg(
+    scored = per.groupBy("_pt").agg(
         F.max(F.when(is_own, F.col("_sum"))).alias("_own_sum"),
         F.max(F.when(is_own, F.col("_w"))).alias("_own_w"),
         F.min(F.when(~is_own, F.col("_sum") / F.col("_w"))).alias("_b"),
@@ -188,8 +202,8 @@ def silhouette_samples(
     if n_labels < 2:
         s = F.lit(None).cast("double")
     point_scores = scored.select("_pt", s.alias("silhouette"))
-    keyed = pts.withColumn("_pt", F.xxhash64("_label", *coords)).join(point_scores, "_pt")
-    return keyed.select(key, F.col("_label").alias(label), "silhouette")
+    label_type = df.schema[label].dataType
+    return pts.join(point_scores, "_pt").select(key, F.col("_label").cast(label_type).alias(label), "silhouette")
 
 
 def silhouette_summary(samples: DataFrame, label: str, overall: str = "All") -> DataFrame:
