@@ -16,7 +16,7 @@ from tillroll.operators import density as dn
 from tillroll.operators import hierarchy as hy
 from tillroll.operators import segments as sg
 from tillroll.operators import validation as vl
-from tillroll.plans.reduce import FEATURES, PLANE, fit_reduction, reduced_table
+from tillroll.plans.reduce import FEATURES, PLANE, fit_reduction, reduced_of, reduced_table
 from tillroll.session import materialize, warehouse_dir
 from tillroll.sources.tables import write_table
 
@@ -166,7 +166,10 @@ def dbscan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ward(spark: SparkSession, tables_dir: str):
-    red = fit_reduction(spark, tables_dir)
+    return _ward_of(fit_reduction(spark, tables_dir))
+
+
+def _ward_of(red):
     scaled = red.scaled.select("customer_id", *[f"z_{c}" for c in FEATURES])
     return scaled, hy.ward_tree(scaled, [f"z_{c}" for c in FEATURES])
 
@@ -183,10 +186,14 @@ def ward_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clustered_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reduced customers with k-means, DBSCAN and Ward labels, stored once."""
-    reduced = reduced_table(spark, tables_dir)
+    red = fit_reduction(spark, tables_dir)
+    return clustered_of(reduced_of(red), red)
+
+
+def clustered_of(reduced: DataFrame, red) -> DataFrame:
     km, _ = _kmeans_labels(reduced)
     db = _dbscan(reduced)
-    scaled, tree = _ward(spark, tables_dir)
+    scaled, tree = _ward_of(red)
     wd = hy.ward_labels(scaled, [f"z_{c}" for c in FEATURES], tree, FINAL_K)
     out = (
         reduced.join(km.select("customer_id", F.col("cluster").alias("kmeans_cluster")), "customer_id")
@@ -218,7 +225,10 @@ def compare_algorithms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def final_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clustered customers with ``cluster_label``: k-means clusters named by engagement rank."""
-    clustered = clustered_table(spark, tables_dir)
+    return final_of(clustered_table(spark, tables_dir))
+
+
+def final_of(clustered: DataFrame) -> DataFrame:
     profile = sg.cluster_profile(clustered, "kmeans_cluster", digits=2)
     names = sg.engagement_scores(profile, "kmeans_cluster").select("kmeans_cluster", F.col("label").alias("cluster_label"))
     # One row per cluster: bounded by k.

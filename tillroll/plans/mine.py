@@ -99,7 +99,11 @@ def segment_mining(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, lis
     pass is a distributed FP-growth over that segment's stored baskets.
     """
     params = segment_params(spark, tables_dir).orderBy("segment_order").collect()
-    labelled = labelled_lines(spark, tables_dir)
+    return segment_mining_of(spark, labelled_lines(spark, tables_dir), params)
+
+
+def segment_mining_of(spark: SparkSession, labelled: DataFrame, params: list) -> tuple[DataFrame, list[dict]]:
+    """Segment mining over lines carrying a ``segment`` column, one pass per row of ``params``."""
     seg_baskets = materialize(bk.baskets(labelled, 2, ["segment"]))
     sizes = {r["segment"]: r["n"] for r in seg_baskets.groupBy("segment").agg(F.count(F.lit(1)).alias("n")).collect()}
     parts: list[DataFrame] = []

@@ -35,7 +35,11 @@ class Reduction:
 
 def fit_reduction(spark: SparkSession, tables_dir: str) -> Reduction:
     """Customer table stored once; z-features; PCA and LDA fitted on them."""
-    rfm = materialize(customers(spark, tables_dir))
+    return reduction_of(materialize(customers(spark, tables_dir)))
+
+
+def reduction_of(rfm: DataFrame) -> Reduction:
+    """Fit the standardiser, PCA and LDA on a stored customer table."""
     std = rd.fit_standardizer(rfm, FEATURES)
     scaled = std.transform(rfm, Z_FEATURES)
     pca = rd.fit_pca(scaled, Z_FEATURES)
@@ -45,7 +49,10 @@ def fit_reduction(spark: SparkSession, tables_dir: str) -> Reduction:
 
 def reduced_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reduced customer table (PC1-3, LD1-2), stored once for the jobs that reuse it."""
-    red = fit_reduction(spark, tables_dir)
+    return reduced_of(fit_reduction(spark, tables_dir))
+
+
+def reduced_of(red: Reduction) -> DataFrame:
     out = red.lda.transform(red.pca.transform(red.scaled, 3), 2)
     return materialize(out.select(*REDUCED_COLUMNS))
 
