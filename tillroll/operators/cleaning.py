@@ -97,23 +97,31 @@ def inside(col: str, bounds: dict) -> Column:
 
 
 def iqr_filter(
-    df: DataFrame, cols: Sequence[str] = FENCE_COLUMNS, k: float = 1.5, approximate: bool = False
+    df: DataFrame,
+    cols: Sequence[str] = FENCE_COLUMNS,
+    k: float = 1.5,
+    approximate: bool = False,
+    counts: bool = True,
 ) -> tuple[DataFrame, list[dict]]:
     """Sequential fences over ``cols``: the kept rows and one fence dict per column.
 
     Each fence's quartiles are taken over the rows that passed the earlier
-    fences.  The dicts also carry rows_in and rows_removed, counted exactly.
+    fences.  With ``counts`` the dicts also carry rows_in and rows_removed,
+    counted exactly (one more aggregate per fence).
     """
     reports = []
     for c in cols:
         b = fence_values(df, c, k, approximate)
-        counts = one_row(
-            df.select(
-                F.count(F.lit(1)).alias("rows_in"),
-                F.count_if(~inside(c, b)).alias("rows_removed"),
+        report = {"column_name": c, **b, "rows_in": None, "rows_removed": None}
+        if counts:
+            n = one_row(
+                df.select(
+                    F.count(F.lit(1)).alias("rows_in"),
+                    F.count_if(~inside(c, b)).alias("rows_removed"),
+                )
             )
-        )
-        reports.append({"column_name": c, **b, "rows_in": counts["rows_in"], "rows_removed": counts["rows_removed"]})
+            report.update(rows_in=n["rows_in"], rows_removed=n["rows_removed"])
+        reports.append(report)
         df = df.filter(inside(c, b))
     return df, reports
 
@@ -141,7 +149,7 @@ def clean_transactions(raw: DataFrame, k: float = 1.5, approximate: bool = False
 
     Repeated lines are kept and count in the quartiles; text is untouched.
     """
-    kept, _ = iqr_filter(valid_lines(raw), FENCE_COLUMNS, k, approximate)
+    kept, _ = iqr_filter(valid_lines(raw), FENCE_COLUMNS, k, approximate, counts=False)
     return with_line_total(kept)
 
 
