@@ -10,10 +10,12 @@ bounds become literals of the next filter, so they reach the Parquet scan.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.numeric import is_positive
 from tillroll.functions.quantiles import approx_quantiles, exact_quantiles
@@ -34,8 +36,10 @@ FUNNEL_STEPS = (
 
 
 def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows that are null in any of ``cols``."""
-    return df.dropna(subset=list(cols))
+    """Drop rows that are null in any of ``cols`` (as pushable IS NOT NULL filters)."""
+    for c in cols:
+        df = df.filter(F.col(c).isNotNull())
+    return df
 
 
 def not_cancelled(col: str = "invoice_no", prefix: str = "C") -> Column:
@@ -48,9 +52,15 @@ def drop_cancellations(df: DataFrame, col: str = "invoice_no", prefix: str = "C"
 
 
 def keep_positive(df: DataFrame, cols: Sequence[str] = FENCE_COLUMNS) -> DataFrame:
-    """Keep rows where every column is > 0; NaN fails."""
+    """Keep rows where every column is > 0; NaN fails.
+
+    The plain ``> 0`` comparison reaches the Parquet scan; the NaN test on
+    floating columns is applied after it.
+    """
     for c in cols:
-        df = df.filter(is_positive(c))
+        floating = isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType))
+        cond = F.col(c) > 0
+        df = df.filter(cond & ~F.isnan(F.col(c)) if floating else cond)
     return df
 
 
@@ -89,10 +99,17 @@ def fence_values(
     return {"q1": q1, "q3": q3, "iqr": iqr, "lower": q1 - k * iqr, "upper": q3 + k * iqr}
 
 
-def inside(col: str, bounds: dict) -> Column:
-    """Inclusive fence test; nothing passes an empty fence."""
+def inside(col: str, bounds: dict, integral: bool = False) -> Column:
+    """Inclusive fence test; nothing passes an empty fence.
+
+    For an integer column the bounds become ceil(lower) and floor(upper),
+    the same test without a cast, so it can be pushed into the scan.
+    """
     if bounds["lower"] is None:
         return F.lit(False)
+    if integral:
+        lo, hi = math.ceil(bounds["lower"]), math.floor(bounds["upper"])
+        return F.col(col).between(F.lit(lo).cast("long"), F.lit(hi).cast("long"))
     return F.col(col).between(F.lit(bounds["lower"]), F.lit(bounds["upper"]))
 
 
@@ -112,17 +129,18 @@ def iqr_filter(
     reports = []
     for c in cols:
         b = fence_values(df, c, k, approximate)
+        integral = isinstance(df.schema[c].dataType, T.IntegralType)
         report = {"column_name": c, **b, "rows_in": None, "rows_removed": None}
         if counts:
             n = one_row(
                 df.select(
                     F.count(F.lit(1)).alias("rows_in"),
-                    F.count_if(~inside(c, b)).alias("rows_removed"),
+                    F.count_if(~inside(c, b, integral)).alias("rows_removed"),
                 )
             )
             report.update(rows_in=n["rows_in"], rows_removed=n["rows_removed"])
         reports.append(report)
-        df = df.filter(inside(c, b))
+        df = df.filter(inside(c, b, integral))
     return df, reports
 
 
