@@ -38,9 +38,10 @@ def kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sweep_table(spark: SparkSession, reduced: DataFrame) -> DataFrame:
     rows = []
+    fits = cl.kmeans_fits(reduced, PLANE, list(SWEEP_KS), N_INIT, 42)
     for k in SWEEP_KS:
-        labelled, cost = cl.kmeans(reduced, PLANE, k, N_INIT, 42)
-        labelled = materialize(labelled.select("customer_id", *PLANE, "cluster"))
+        model, cost = fits[k]
+        labelled = materialize(cl.kmeans_labels(reduced, PLANE, model).select("customer_id", *PLANE, "cluster"))
         sil = vl.mean_silhouette(vl.silhouette_samples(labelled, PLANE, "cluster"))
         rows.append((k, float(cost), sil))
     return spark.createDataFrame(rows, "k long, inertia double, silhouette double")
