@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import quantile_bucket, rank_bucket
 from tillroll.schemas import SEGMENT_CUTS, SEGMENTS
-from tillroll.session import one_row
+from tillroll.session import materialize, one_row
 
 RFM_COLUMNS = (
     "customer_id",
@@ -39,14 +39,20 @@ def rfm_metrics(clean: DataFrame) -> DataFrame:
 
     The aggregate runs partially on the map side, so a customer holding a
     large share of all lines reaches the shuffle as one row per task.
+    The per-customer table is checkpointed once: the snapshot, the quartile
+    edges and both rank passes then read it instead of re-running the line
+    scan and the fences.  The latest purchase over all customers is the
+    latest clean timestamp, so the snapshot needs no second line pass.
     """
-    latest = one_row(clean.select(F.max("invoice_ts").cast("string").alias("t")))["t"]
-    snapshot = F.lit(latest).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
-    per_customer = clean.groupBy("customer_id").agg(
-        F.max("invoice_ts").alias("last_ts"),
-        F.count_distinct("invoice_no").alias("frequency"),
-        F.sum("line_total").alias("monetary"),
+    per_customer = materialize(
+        clean.groupBy("customer_id").agg(
+            F.max("invoice_ts").alias("last_ts"),
+            F.count_distinct("invoice_no").alias("frequency"),
+            F.sum("line_total").alias("monetary"),
+        )
     )
+    latest = one_row(per_customer.select(F.max("last_ts").cast("string").alias("t")))["t"]
+    snapshot = F.lit(latest).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
     return per_customer.select(
         "customer_id",
         F.timestamp_diff("DAY", F.col("last_ts"), snapshot).cast("long").alias("recency"),
