@@ -89,6 +89,25 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert cost == pytest.approx(clustering.inertia_of(labelled, ["x", "y"], "cluster"), rel=1e-6)
 
 
+def test_batched_kmeans_runs_are_fixed_points_and_independent(spark):
+    rng = np.random.default_rng(11)
+    xy = np.vstack([rng.normal(c, 0.8, size=(40, 2)) for c in ([0, 0], [6, 1], [2, 7])])
+    xy = np.vstack([xy, xy[:5]])  # repeated points
+    rows = [(i, float(x), float(y)) for i, (x, y) in enumerate(xy)]
+    df = spark.createDataFrame(rows, "customer_id long, x double, y double")
+    alone = clustering.kmeans_fits(df, ["x", "y"], [3], 4, 5)[3]
+    shared = clustering.kmeans_fits(df, ["x", "y"], [2, 3, 5], 4, 5)
+    assert shared[3] == alone
+    for fit in shared.values():
+        centres = np.array(fit.centers)
+        d2 = ((xy[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        lab = d2.argmin(axis=1)
+        assert fit.inertia == pytest.approx(d2.min(axis=1).sum(), rel=1e-9)
+        for c in range(fit.k):
+            if (lab == c).any():
+                assert np.allclose(xy[lab == c].mean(axis=0), centres[c], atol=1e-3)
+
+
 def _brute_kdist(xy, k):
     d = np.sqrt(((xy[:, None, :] - xy[None, :, :]) ** 2).sum(axis=2))
     return np.sort(d, axis=1)[:, k - 1]

@@ -40,10 +40,9 @@ def sweep_table(spark: SparkSession, reduced: DataFrame) -> DataFrame:
     rows = []
     fits = cl.kmeans_fits(reduced, PLANE, list(SWEEP_KS), N_INIT, 42)
     for k in SWEEP_KS:
-        model, cost = fits[k]
-        labelled = materialize(cl.kmeans_labels(reduced, PLANE, model).select("customer_id", *PLANE, "cluster"))
+        labelled = materialize(cl.kmeans_labels(reduced, PLANE, fits[k]).select("customer_id", *PLANE, "cluster"))
         sil = vl.mean_silhouette(vl.silhouette_samples(labelled, PLANE, "cluster"))
-        rows.append((k, float(cost), sil))
+        rows.append((k, fits[k].inertia, sil))
     return spark.createDataFrame(rows, "k long, inertia double, silhouette double")
 
 
