@@ -10,10 +10,12 @@ taken, so a restart continues where the last run stopped.
   once.
 * ``daily_revenue`` keeps one row per sale date of the clean-eligible lines.
   Distinct customers are not an incremental aggregate, so each micro-batch
-  stores its per (date, customer) partial sums under its batch id (a replayed
-  batch overwrites its own partition), then recomputes only the dates the
-  batch touched and overwrites those date partitions of the daily table.
-  Lines that arrive weeks late still update their date.
+  stores its per (date, customer) partial sums partitioned by sale date and
+  batch id (a replayed batch overwrites its own partitions), then recomputes
+  only the dates the batch touched, reading just those date partitions, and
+  overwrites them in the daily table.  A batch's cost thus follows the
+  dates it touched, not the history kept so far.  Lines that arrive weeks
+  late still update their date.
 """
 
 from __future__ import annotations
@@ -65,17 +67,25 @@ def _daily_batch(spark: SparkSession, partials_dir: str, daily_dir: str):
             )
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
+        partial = partial.persist()
+        dates = [r["sale_date"] for r in partial.select("sale_date").distinct().collect()]
+        if not dates:
+            partial.unpersist()
+            return
         (
             partial.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("sale_date", "batch_id")
             .parquet(partials_dir)
         )
-        stored = spark.read.parquet(partials_dir)
-        touched = stored.filter(F.col("batch_id") == batch_id).select("sale_date").distinct()
+        partial.unpersist()
+        # Only the touched date folders are listed and read.
+        stored = (
+            spark.read.option("basePath", partials_dir)
+            .parquet(*[f"{partials_dir}/sale_date={d.isoformat()}" for d in dates])
+        )
         daily = (
-            stored.join(touched, "sale_date", "left_semi")
-            .groupBy("sale_date")
+            stored.groupBy("sale_date")
             .agg(
                 F.sum("lines").cast("long").alias("lines"),
                 F.sum("revenue").alias("revenue"),
