@@ -4,7 +4,9 @@ The global ordinal rank is the one that matters at scale: a window without
 ``partitionBy`` sorts every row in a single task.  ``ordinal_rank`` instead
 range-partitions on the (unique) sort key, numbers rows inside each range
 partition, and adds the row counts of the earlier partitions, which form a
-table with one row per partition.
+table with one row per partition.  The numbered table is stored once: range
+boundaries come from a sample, so a second evaluation could draw others and
+its counts would not fit the rows.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.quantiles import exact_quantiles
-from tillroll.session import one_row, shuffle_partitions
+from tillroll.session import materialize, one_row, shuffle_partitions
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -33,7 +35,7 @@ def ordinal_rank(
     """
     parts = partitions or shuffle_partitions(df.sparkSession)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(parts, *cols)
         .sortWithinPartitions(*cols)
         .withColumn("_part", F.spark_partition_id())

@@ -109,9 +109,11 @@ class LDAModel:
     scalings: np.ndarray  # d x k
 
     def transform(self, df: DataFrame, k: int | None = None, prefix: str = "ld") -> DataFrame:
-        k = self.scalings.shape[1] if k is None else k
-        for j in range(k):
-            df = df.withColumn(f"{prefix}{j + 1}", _combine(self.cols, self.scalings[:, j], self.mean))
+        """Add ``k`` scores; an axis that does not exist (fewer classes than k + 1) is null."""
+        fitted = self.scalings.shape[1]
+        for j in range(fitted if k is None else k):
+            score = _combine(self.cols, self.scalings[:, j], self.mean) if j < fitted else F.lit(None).cast("double")
+            df = df.withColumn(f"{prefix}{j + 1}", score)
         return df
 
 

@@ -123,7 +123,9 @@ def class_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
     reduced = reduced_table(spark, tables_dir)
     overall = reduced.select(F.avg("ld1").alias("m1"), F.avg("ld2").alias("m2")).first()
     cent = vl.centroids(reduced, ["ld1", "ld2"], "segment")
-    dist = F.sqrt((F.col("ld1") - F.lit(overall["m1"])) ** 2 + (F.col("ld2") - F.lit(overall["m2"])) ** 2)
+    # A missing axis (two segments have one discriminant) adds nothing to the distance.
+    gaps = [F.coalesce((F.col(c) - F.lit(m).cast("double")) ** 2, F.lit(0.0)) for c, m in zip(("ld1", "ld2"), overall)]
+    dist = F.sqrt(gaps[0] + gaps[1])
     return cent.select("segment", "ld1", "ld2", dist.alias("distance"))
 
 

@@ -24,6 +24,7 @@ from tillroll.functions.text import WHITE_SPACE_CLASS
 
 HEADER_INVOICE = "InvoiceNo"
 SERIAL_EPOCH = "1899-12-30 00:00:00"
+LAST_SERIAL = 2_958_466  # 10000-01-01, the first day past the four-digit years
 
 TYPED_COLUMNS = (
     "file_name", "row_num", "invoice_no", "stock_code", "description", "quantity",
@@ -62,7 +63,8 @@ def parse_invoice_date(col: str = "invoice_date") -> Column:
     from_iso = F.try_make_timestamp_ntz(
         part(iso, 1), part(iso, 2), part(iso, 3), part(iso, 4), part(iso, 5), part(iso, 6).cast("decimal(16,6)")
     )
-    seconds = F.rint(t.try_cast("double") * F.lit(86400.0)).cast("long")
+    days = t.try_cast("double")
+    seconds = F.when(days < LAST_SERIAL, F.rint(days * F.lit(86400.0))).cast("long")
     from_serial = F.timestamp_add("SECOND", seconds, F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
     return (
         F.when(t.rlike(us), from_us)

@@ -28,6 +28,10 @@ from tillroll.operators.cleaning import valid_line
 from tillroll.schemas import INVOICE_LINES
 
 
+FILES_PER_DATE = 4
+DAILY_SCHEMA = "sale_date date, lines long, revenue double, customers long, day date"
+
+
 def line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
     return (
         spark.readStream.schema(INVOICE_LINES)
@@ -67,7 +71,9 @@ def _daily_batch(spark: SparkSession, partials_dir: str, daily_dir: str):
             )
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
-        partial = partial.persist()
+        # A few files per date and batch; a busy date is spread over several tasks.
+        spread = F.pmod(F.hash("customer_id"), F.lit(FILES_PER_DATE))
+        partial = partial.repartition("sale_date", spread).persist()
         dates = [r["sale_date"] for r in partial.select("sale_date").distinct().collect()]
         if not dates:
             partial.unpersist()
@@ -109,6 +115,8 @@ def daily_revenue(
     """Keep daily revenue of eligible lines up to date; return (sale_date, lines, revenue, customers)."""
     partials_dir = f"{state_dir.rstrip('/')}/partials"
     daily_dir = f"{state_dir.rstrip('/')}/daily"
+    # The folder exists even when no eligible line ever arrives.
+    spark.createDataFrame([], DAILY_SCHEMA).write.mode("append").partitionBy("day").parquet(daily_dir)
     query = (
         line_stream(spark, source_dir, files_per_trigger)
         .writeStream.foreachBatch(_daily_batch(spark, partials_dir, daily_dir))
@@ -117,4 +125,4 @@ def daily_revenue(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(daily_dir).select("sale_date", "lines", "revenue", "customers")
+    return spark.read.schema(DAILY_SCHEMA).parquet(daily_dir).select("sale_date", "lines", "revenue", "customers")
