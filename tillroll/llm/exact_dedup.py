@@ -62,8 +62,12 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     survivors = groups.select(
         F.col("digest").alias("_copy_digest"), F.explode(present).alias("_copy_salt"), keep_id.alias("_copy_keep"), F.col("n").alias("_copy_n")
     )
-    keyed = docs.withColumn("_copy_digest", F.sha2(normalized(text), 256)).withColumn("_copy_salt", spread)
-    same_id = Window.partitionBy("_copy_digest", "_copy_salt", doc_id).orderBy(F.length(F.coalesce(text, F.lit(""))).desc())
+    keyed = (
+        docs.withColumn("_copy_digest", F.sha2(normalized(text), 256))
+        .withColumn("_copy_salt", spread)
+        .withColumn("_copy_length", F.coalesce(F.length(text), F.lit(0)))  # so the join need not carry texts
+    )
+    same_id = Window.partitionBy("_copy_digest", "_copy_salt", doc_id).orderBy(F.desc("_copy_length"))
     kept = F.coalesce(doc_id, F.lit(2**63 - 1)) == F.col("_copy_keep")
     marked = keyed.join(survivors, ["_copy_digest", "_copy_salt"]).withColumn("_copy_row", F.row_number().over(same_id))
     return marked.withColumn(
@@ -74,7 +78,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             (kept & (F.col("_copy_row") == 1)).alias("kept"),
             F.col("_copy_digest").alias("text_sha256"),
         ),
-    ).drop("_copy_digest", "_copy_salt", "_copy_keep", "_copy_n", "_copy_row")
+    ).drop("_copy_digest", "_copy_salt", "_copy_keep", "_copy_n", "_copy_length", "_copy_row")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
