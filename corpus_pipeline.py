@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup, packing, quality_rules, secret_scan, word_tokens
+from tillroll.llm import exact_dedup, near_duplicates, packing, quality_rules, secret_scan, word_tokens
 from tillroll.llm.queries import PACK_END_ID, SEQUENCE_TOKENS
 from tillroll.llm.storage import stored
 from tillroll.sources.tables import read_table
@@ -30,6 +30,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return exact_dedup.drop_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near duplicates."""
+    found = near_duplicates.near_duplicates(docs)
+    return docs.join(found.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace every secret in the texts by a mask; no document goes."""
     masked = secret_scan.masked(F.col("text"), F.col("_secrets")["all"])
@@ -46,6 +52,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 STAGES = [
     ("quality rules", keep_good_texts),
     ("exact dedup", drop_exact_copies),
+    ("near duplicates", drop_near_copies),
     ("secret scans", mask_secrets),
     ("packing", pack_sequences),
 ]

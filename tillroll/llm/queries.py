@@ -11,7 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, exact_dedup, packing, quality_classifier, quality_rules, secret_scan, sharding, token_files, word_tokens
+from tillroll.llm import (
+    byte_bpe,
+    exact_dedup,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    sharding,
+    token_files,
+    word_tokens,
+)
 from tillroll.llm.storage import new_folder, stored
 from tillroll.sources.tables import read_table
 
@@ -105,3 +117,13 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality_classifier.fit(docs, read_table(spark, tables_dir, "labels").filter(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_classifier.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate component of every document."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that occurs in another document too."""
+    return repeated_passages.repeated_passages(read_table(spark, tables_dir, "documents"))
