@@ -1,8 +1,10 @@
 """Near duplicates: texts whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-Texts with equal sets are one node.  Two linked sets share a shingle among
-the rarest fifth of each, so nodes meet in the groups of their rare shingles;
-all groups with the same smallest node are one.  Every group is searched by a
+Texts with equal sets are one node.  Two linked sets share shingles among the
+rarest fifth of each, so nodes meet in the groups of their rare shingles; all
+groups with the same smallest node are one.  Of slightly more than that fifth
+a linked set shares a certain number with other nodes, which rules out most
+texts that merely quote a passage.  Every group is searched by a
 T-occurrence search: each set is a query against the inverted lists of the
 group, short lists are merged by counting, the longest ones are only probed by
 binary search for the sets that can still reach the required overlap.
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -38,6 +40,7 @@ from tillroll.session import shuffle_partitions
 PERCENT = 80
 MAX_COMMON = 100_000
 COUNT_BLOCK = 4_000_000  # shingles counted at a time in a task
+EXTRA_PERCENT = 4  # of a set, looked at beyond the rarest fifth
 CHUNK_SHINGLES = 1_000_000  # of a group, in one task
 LONG_LISTS = 0.05  # weight of a binary search against a merge step
 
@@ -47,8 +50,8 @@ def required_overlap(size: int) -> int:
     return -(-PERCENT * size // 100)
 
 
-def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, level) of the commonest shingles, sorted by hash; a higher level is commoner."""
+def _common_shingles(docs: DataFrame) -> DataFrame:
+    """(g, n): hash and count of the commonest shingles; those never repeated within a task do not count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -70,14 +73,12 @@ def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         yield repeated()
 
     counts = docs.select("text").mapInArrow(count, "g long, n long").groupBy("g").agg(F.sum("n").alias("n"))
-    rows = counts.orderBy(F.desc("n"), "g").limit(MAX_COMMON).collect()
-    rows = sorted((r["g"] & (2**64 - 1), r["n"].bit_length()) for r in rows)
-    return np.array([g for g, _ in rows], np.uint64), np.array([level for _, level in rows], np.int64)
+    return stored(counts.orderBy(F.desc("n"), "g").limit(MAX_COMMON))
 
 
 def rare_shingles(values: np.ndarray, common: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The shingles of a set, rarest first, of which a linked set must share one."""
-    count = len(values) - required_overlap(len(values)) + 1
+    """The rarest shingles of a set: more than a linked set can lack."""
+    count = min(len(values), len(values) - required_overlap(len(values)) + 1 + EXTRA_PERCENT * len(values) // 100)
     if len(common):
         at = np.minimum(np.searchsorted(common, values), len(common) - 1)
         level = np.where(common[at] == values, levels[at], 0)
@@ -93,9 +94,10 @@ def _signature(values: np.ndarray) -> int:
     return int(np.uint64(xxh3_64_intdigest(values.tobytes())).astype(np.int64)) if len(values) else 0
 
 
-def _described(docs: DataFrame) -> DataFrame:
+def _described(docs: DataFrame, common_shingles: DataFrame) -> DataFrame:
     """(doc_id, node, n, rare) of every document."""
-    common, levels = _common_shingles(docs)
+    rows = sorted((r["g"] & (2**64 - 1), r["n"].bit_length()) for r in common_shingles.collect())  # at most MAX_COMMON
+    common, levels = np.array([g for g, _ in rows], np.uint64), np.array([level for _, level in rows], np.int64)
     schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n", pa.int64()), ("rare", pa.list_(pa.int64()))])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,26 +218,45 @@ def _places(members: DataFrame) -> DataFrame:
     return members.groupBy("doc_id", "node").agg(F.collect_list(F.struct("g", "chunk", "query")).alias("places"))
 
 
+def _group_members(described: DataFrame, common_shingles: DataFrame) -> DataFrame:
+    """(g, node) for every node that can have links, in the groups of its rare shingles."""
+    lacking = F.col("n") - F.ceil(F.col("n") * PERCENT / 100)
+    postings = described.filter("n > 0").select(F.explode("rare").alias("rare"), "node", (F.size("rare") - lacking).alias("need"))
+    ends = (F.min("node").alias("least"), F.max("node").alias("most"))
+    # Common shingles: one row each, so their documents need not meet in a task.
+    common = F.broadcast(postings.join(F.broadcast(common_shingles.select(F.col("g").alias("rare"))), "rare").groupBy("rare").agg(*ends))
+    one = Window.partitionBy("rare")
+    others = postings.join(common, "rare", "left_anti").select("rare", "node", "need", F.min("node").over(one).alias("least"), F.max("node").over(one).alias("most"))
+    shared = postings.join(common, "rare").unionByName(others).filter("least < most")
+    # Equal texts bring the same pairs, which the set takes once; it is no longer than the node's rare shingles.
+    by_node = shared.groupBy("node").agg(F.collect_set(F.struct("rare", "least")).alias("found"), F.max("need").alias("need"))
+    able = by_node.filter(F.size("found") >= F.col("need"))
+    return able.select(F.explode(F.array_distinct("found.least")).alias("g"), "node")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id): the smallest id reachable by links, itself included."""
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    described = _described(source)
+    common_shingles = _common_shingles(source)
+    described = _described(source, common_shingles)
     nodes = described.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"))
-    postings = described.filter("n > 0").select(F.explode("rare").alias("rare"), "node")
-    shared = postings.groupBy("rare").agg(F.min("node").alias("g"), F.max("node").alias("last")).filter("g < last").select("rare", "g")
-    members = stored(postings.join(shared, "rare").select("g", "node").distinct().join(nodes, "node"))
-    sizes = members.groupBy("g").agg(F.ceil(F.sum("n") / CHUNK_SHINGLES).cast("long").alias("chunks"))
-    large = sizes.filter("chunks > 1")
+    members = stored(_group_members(described, common_shingles).join(nodes, "node"))
+    sizes = stored(
+        members.groupBy("g")
+        .agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("center"), F.ceil(F.sum("n") / CHUNK_SHINGLES).cast("long").alias("chunks"))
+        .filter("size > 1")
+    )
     own_chunk = F.pmod(F.xxhash64("node"), F.col("chunks"))
     # The smallest node of a group is in all its chunks and ties them together.
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
-    sized = members.join(large, "g", "left").fillna(1, ["chunks"])
-    first = sized.withColumn("chunk", F.explode(F.when(F.col("node") == F.col("g"), everywhere).otherwise(F.array(own_chunk))))
+    first = members.join(sizes, "g").withColumn(
+        "chunk", F.explode(F.when(F.col("node") == F.col("center"), everywhere).otherwise(F.array(own_chunk)))
+    )
     links = _search(source, _places(first.withColumn("query", F.lit(True))))
     roots = connected_components(links)
 
     # Groups in several chunks: sets outside the main component meet all chunks.
-    split = members.join(large, "g").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = members.join(sizes.filter("chunks > 1"), "g").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     if split.take(1):
         split = stored(split)
         counts = split.groupBy("g", "root").agg(F.count(F.lit(1)).alias("n_root"))
