@@ -10,8 +10,9 @@ from tillroll.llm import repeated_passages as rp
 def test_windows_cover_every_stretch_once():
     rng = np.random.default_rng(2)
     for _ in range(30):
-        values = rng.permutation(int(rng.integers(1, 60))).astype(np.uint64)
-        windows = rp.compact_windows(values, 5)
+        values = rng.permutation(int(rng.integers(1, 60))).astype(np.uint64) << np.uint64(40)
+        joined, ends = np.concatenate([values[::-1], values]), np.array([len(values), 2 * len(values)])
+        windows = [w - len(values) for w in rp.compact_windows(joined, ends, 5).T if w[1] >= len(values)]
         for lo in range(len(values)):
             for hi in range(lo + 4, len(values)):
                 center = lo + int(values[lo : hi + 1].argmin())

@@ -40,7 +40,8 @@ from tillroll.session import shuffle_partitions
 PERCENT = 80
 MAX_COMMON = 100_000
 COUNT_BLOCK = 4_000_000  # shingles counted at a time in a task
-EXTRA_PERCENT = 4  # of a set, looked at beyond the rarest fifth
+EXTRA_PERCENT = 8  # of a set, looked at beyond the rarest fifth
+MAX_BROADCAST_SETS = 500_000  # nodes whose places are broadcast to the texts; more are joined by shuffle
 CHUNK_SHINGLES = 1_000_000  # of a group, in one task
 LONG_LISTS = 0.05  # weight of a binary search against a merge step
 
@@ -179,6 +180,9 @@ def linked_sets(sets: list[np.ndarray], queries: np.ndarray | None = None) -> li
 def _search(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """Links (a, b) between nodes; ``targets`` (doc_id, node, places) says where each set is searched."""
     place = "struct<g:long,chunk:long,query:boolean>"
+    targets = stored(targets)
+    if targets.count() <= MAX_BROADCAST_SETS:
+        targets = F.broadcast(targets)
     texts = docs.join(targets, "doc_id").select("node", "text", "places")
     schema = pa.schema([("g", pa.int64()), ("chunk", pa.int64()), ("query", pa.bool_()), ("node", pa.int64()), ("shingles", pa.binary())])
     assert targets.schema["places"].dataType.simpleString() == f"array<{place.replace('long', 'bigint')}>"
@@ -219,9 +223,15 @@ def _places(members: DataFrame) -> DataFrame:
 
 
 def _group_members(described: DataFrame, common_shingles: DataFrame) -> DataFrame:
-    """(g, node) for every node that can have links, in the groups of its rare shingles."""
-    lacking = F.col("n") - F.ceil(F.col("n") * PERCENT / 100)
-    postings = described.filter("n > 0").select(F.explode("rare").alias("rare"), "node", (F.size("rare") - lacking).alias("need"))
+    """(g, node) for every node that can have links, in the groups of its rare shingles.
+
+    Two linked sets have at least ``need`` of their rare shingles in common:
+    one, and the extra ones of the smaller set.  A node without as many shared
+    ones has no links.  Each of the two can leave out groups that hold fewer
+    than half of them in all, and the two still meet.
+    """
+    need = F.floor(F.ceil(F.col("n") * PERCENT / 100) * EXTRA_PERCENT / 100) + 1
+    postings = described.filter("n > 0").select(F.explode("rare").alias("rare"), "node", need.alias("need"))
     ends = (F.min("node").alias("least"), F.max("node").alias("most"))
     # Common shingles: one row each, so their documents need not meet in a task.
     common = F.broadcast(postings.join(F.broadcast(common_shingles.select(F.col("g").alias("rare"))), "rare").groupBy("rare").agg(*ends))
@@ -231,7 +241,11 @@ def _group_members(described: DataFrame, common_shingles: DataFrame) -> DataFram
     # Equal texts bring the same pairs, which the set takes once; it is no longer than the node's rare shingles.
     by_node = shared.groupBy("node").agg(F.collect_set(F.struct("rare", "least")).alias("found"), F.max("need").alias("need"))
     able = by_node.filter(F.size("found") >= F.col("need"))
-    return able.select(F.explode(F.array_distinct("found.least")).alias("g"), "node")
+    per_group = able.select("node", "need", F.explode("found.least").alias("g")).groupBy("node", "g").agg(
+        F.count(F.lit(1)).alias("held"), F.max("need").alias("need")
+    )
+    smallest_first = Window.partitionBy("node").orderBy("held", "g")
+    return per_group.withColumn("so_far", F.sum("held").over(smallest_first)).filter("2 * so_far > need - 1").select("g", "node")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

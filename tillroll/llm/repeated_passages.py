@@ -27,8 +27,9 @@ from tillroll.llm.storage import stored
 
 WIDTH = 5
 MIN_WORDS = 50
-FUNCTIONS = 4
-ENOUGH = 2  # hash functions that must agree: 97 % of passages at the limit, all exact ones
+FUNCTIONS = 3
+ENOUGH = 2  # hash functions that must agree: 90 % of passages at the limit, 97 % at 0.9, all exact ones
+BLOCK = 1 << 20  # shingles whose windows are found together
 MIN_SIMILARITY = 0.8
 #: Shingles that must match for each one that does not, at the ends of a stretch; the wider stretch is tried first.
 _BALANCES = (2, 4)
@@ -36,57 +37,82 @@ _BALANCES = (2, 4)
 _PASSAGE = "doc_id long, start_word long, n_words long, match_doc_id long, match_start_word long, match_n_words long, similarity double"
 
 
-def compact_windows(values: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
-    """(center, first, last) of every node of the Cartesian tree that spans ``shortest`` values or more."""
-    out, todo = [], [(0, len(values))]
-    while todo:
-        lo, hi = todo.pop()
-        if hi - lo < shortest:
-            continue
-        center = lo + int(values[lo:hi].argmin())
-        out.append((center, lo, hi - 1))
-        todo += [(lo, center), (center + 1, hi)]
-    return out
+def compact_windows(values: np.ndarray, bounds: np.ndarray, shortest: int) -> np.ndarray:
+    """Rows center, first, last of all Cartesian-tree nodes that span ``shortest`` values or more.
+
+    ``bounds`` are the ends of the texts laid end to end in ``values``.  All
+    trees grow together, one level at a time.
+    """
+    bits = np.uint64(max(1, int(len(values)).bit_length()))
+    places = np.arange(len(values), dtype=np.uint64)
+    keyed = np.append(values >> bits << bits | places, np.uint64(2**64 - 1))  # the smallest value brings its place
+    lo, hi = np.concatenate([[0], bounds[:-1]]).astype(np.int64), np.asarray(bounds, np.int64)
+    out = []
+    while True:
+        long = hi - lo >= shortest
+        lo, hi = lo[long], hi[long]
+        if not len(lo):
+            return np.concatenate(out, axis=1) if out else np.empty((3, 0), np.int64)
+        smallest = np.minimum.reduceat(keyed, np.stack([lo, hi], 1).ravel())[::2]
+        center = (smallest & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+        out.append(np.stack([center, lo, hi - 1]))
+        lo, hi = np.stack([lo, center + 1], 1).ravel(), np.stack([center, hi], 1).ravel()
 
 
 def _windows(docs: DataFrame, shortest: int) -> DataFrame:
     """(doc_id, value, f, lo, hi): the windows of all hash functions; functions have values of their own."""
     seeds = mixed(np.arange(1, FUNCTIONS + 1, dtype=np.uint64))
 
+    def found(doc_ids: list[int], held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        shingles, ends = np.concatenate(held), np.cumsum([len(h) for h in held])
+        for f, seed in enumerate(seeds):
+            values = mixed(shingles ^ seed)
+            center, lo, hi = compact_windows(values, ends, shortest)
+            doc = np.searchsorted(ends, center, side="right")
+            before = np.concatenate([[0], ends])[doc]
+            yield pa.record_batch(
+                {"doc_id": np.asarray(doc_ids)[doc], "value": values[center].view(np.int64), "f": np.full(len(doc), f, np.int32),
+                 "lo": (lo - before).astype(np.int32), "hi": (hi - before).astype(np.int32)}
+            )
+
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc_ids, held, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(*batch.columns):
                 shingles = shingle_sequence(text.as_py(), WIDTH)
                 if len(shingles) < shortest or not doc_id.is_valid:
                     continue
-                for f, seed in enumerate(seeds):
-                    values = mixed(shingles ^ seed)
-                    found = np.array(compact_windows(values, shortest), np.int32).T
-                    yield pa.record_batch(
-                        {"doc_id": np.full(found.shape[1], doc_id.as_py()), "value": values[found[0]].view(np.int64),
-                         "f": np.full(found.shape[1], f, np.int32), "lo": found[1], "hi": found[2]}
-                    )
-
-    def batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
-        for b in windows(batches):
-            held.append(b)
-            rows += b.num_rows
-            if rows > 20_000:
-                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-                held, rows = [], 0
+                doc_ids.append(doc_id.as_py())
+                held.append(shingles)
+                size += len(shingles)
+                if size >= BLOCK:
+                    yield from found(doc_ids, held)
+                    doc_ids, held, size = [], [], 0
         if held:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            yield from found(doc_ids, held)
+
+    return docs.mapInArrow(windows, "doc_id long, value long, f int, lo int, hi int")
 
-    return docs.mapInArrow(batched, "doc_id long, value long, f int, lo int, hi int")
+
+def _cover(windows: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(other, lo, hi): as few documents as explain all windows, commonest first, and where to compare them.
+
+    ``windows`` has the columns lo, hi, least, most.
+    """
+    while len(windows):
+        ids, counts = np.unique(windows[:, 2:], return_counts=True)
+        other = ids[counts.argmax()]
+        mine = (windows[:, 2:] == other).any(1)
+        yield int(other), int(windows[mine, 0].min()), int(windows[mine, 1].max())
+        windows = windows[~mine]
 
 
 def _candidates(hits: DataFrame, shortest: int) -> DataFrame:
-    """(doc_id, other): documents to compare where windows of enough functions overlap by a passage."""
+    """(doc_id, places) with places (other, lo, hi): where windows of enough functions overlap by a passage."""
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids, others = [], []
+            rows = []
             for doc_id, hit in zip(*batch.columns):
                 flat = hit.values
                 f, lo, hi, least, most = (np.asarray(flat.field(n)) for n in ("f", "lo", "hi", "least", "most"))
@@ -99,15 +125,19 @@ def _candidates(hits: DataFrame, shortest: int) -> DataFrame:
                     agree += np.cumsum(edge) > 0
                 enough = np.concatenate([[0], np.cumsum(agree >= ENOUGH)])
                 good = enough[stop] > enough[lo]
-                found = np.unique(np.concatenate([least[good], most[good]]))
-                found = found[found != doc_id.as_py()]
-                doc_ids.append(np.full(len(found), doc_id.as_py()))
-                others.append(found)
-            if doc_ids:
-                yield pa.record_batch({"doc_id": np.concatenate(doc_ids).astype(np.int64), "other": np.concatenate(others).astype(np.int64)})
-
+                own = doc_id.as_py()
+                least, most = np.where(least == own, most, least), np.where(most == own, least, most)
+                # An edit ends a window early, so the stretch to compare reaches a passage further.
+                wider = np.stack([np.maximum(lo - shortest, 0), hi + shortest, least, most], 1)
+                places = list(_cover(wider[good]))
+                if places:
+                    rows.append({"doc_id": own, "places": [dict(zip(("other", "lo", "hi"), p)) for p in places]})
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    place = pa.struct([(n, pa.int64()) for n in ("other", "lo", "hi")])
+    schema = pa.schema([("doc_id", pa.int64()), ("places", pa.list_(place))])
     per_doc = hits.groupBy("doc_id").agg(F.collect_list(F.struct("f", "lo", "hi", "least", "most")).alias("hits"))
-    return per_doc.mapInArrow(overlap, "doc_id long, other long")
+    return per_doc.mapInArrow(overlap, "doc_id long, places array<struct<other:long,lo:long,hi:long>>")
 
 
 def _best_span(hit: np.ndarray, balance: int) -> tuple[int, int]:
@@ -143,26 +173,37 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     windows = _windows(source, shortest)
     shared = windows.groupBy("value").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least < most")
-    pairs = stored(_candidates(windows.join(shared, "value"), shortest).distinct())
+    pairs = stored(_candidates(windows.join(shared, "value"), shortest))
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, places in zip(*(c.to_pylist() for c in batch.columns)):
+                shingles = shingle_sequence(text, WIDTH)
+                yield pa.record_batch(
+                    {"doc_id": pa.array([doc_id] * len(places), pa.int64()), "other": pa.array([p["other"] for p in places], pa.int64()),
+                     "lo": pa.array([p["lo"] for p in places], pa.int64()),
+                     "shingles": pa.array([shingles[p["lo"] : p["hi"] + 1].tobytes() for p in places], pa.binary())}
+                )
+
+    names = [part.split()[0] for part in _PASSAGE.split(", ")]
+    kinds = [pa.int64()] * 6 + [pa.float64()]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, theirs = None, np.empty(0, np.uint64)
         for batch in batches:
             rows = []
-            for doc_id, other, text, other_text in zip(*batch.columns):
+            for doc_id, other, lo, shingles, other_text in zip(*batch.columns):
                 if other.as_py() != last:
                     last, theirs = other.as_py(), shingle_sequence(other_text.as_py(), WIDTH)
-                for a, b, c, d, same in shared_passages(shingle_sequence(text.as_py(), WIDTH), theirs, shortest):
-                    rows.append((doc_id.as_py(), a, b - a + WIDTH - 1, last, c, d - c + WIDTH - 1, same))
-            names = [part.split()[0] for part in _PASSAGE.split(", ")]
-            kinds = [pa.int64()] * 6 + [pa.float64()]
+                start = lo.as_py()
+                for a, b, c, d, same in shared_passages(np.frombuffer(shingles.as_py(), np.uint64), theirs, shortest):
+                    rows.append((doc_id.as_py(), start + a, b - a + WIDTH - 1, last, c, d - c + WIDTH - 1, same))
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 7, kinds)], names)
 
-    texts = source.join(pairs, "doc_id").select("doc_id", "other", "text")
-    others = source.join(pairs.select(F.col("other").alias("doc_id")).distinct(), "doc_id").select(
-        F.col("doc_id").alias("other"), F.col("text").alias("other_text")
-    )
-    found = stored(texts.join(others, "other").select("doc_id", "other", "text", "other_text").mapInArrow(compare, _PASSAGE))
+    own = source.join(pairs, "doc_id").select("doc_id", "text", "places").mapInArrow(stretches, "doc_id long, other long, lo long, shingles binary")
+    wanted = pairs.select(F.explode("places.other").alias("doc_id")).distinct()
+    others = source.join(wanted, "doc_id").select(F.col("doc_id").alias("other"), F.col("text").alias("other_text"))
+    found = stored(own.join(others, "other").select("doc_id", "other", "lo", "shingles", "other_text").mapInArrow(compare, _PASSAGE))
     # The documents that others were compared with repeat the passage too; one partner each is enough.
     back = found.groupBy(
         F.col("match_doc_id").alias("doc_id"), F.col("match_start_word").alias("start_word"), F.col("match_n_words").alias("n_words")
