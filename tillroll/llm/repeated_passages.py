@@ -127,8 +127,8 @@ def _candidates(hits: DataFrame, shortest: int) -> DataFrame:
                 good = enough[stop] > enough[lo]
                 own = doc_id.as_py()
                 least, most = np.where(least == own, most, least), np.where(most == own, least, most)
-                # An edit ends a window early, so the stretch to compare reaches a passage further.
-                wider = np.stack([np.maximum(lo - shortest, 0), hi + shortest, least, most], 1)
+                # An edit ends a window early, so the stretch to compare reaches two passages further.
+                wider = np.stack([np.maximum(lo - 2 * shortest, 0), hi + 2 * shortest, least, most], 1)
                 places = list(_cover(wider[good]))
                 if places:
                     rows.append({"doc_id": own, "places": [dict(zip(("other", "lo", "hi"), p)) for p in places]})
