@@ -13,6 +13,8 @@ import numpy as np
 
 CACHED_WORDS = 600_000  # per Python worker; the cache starts anew beyond it
 
+_PLAIN = re.compile(rb"[a-z]+").fullmatch
+_PROBES = ("the", "quality", "thonster", "zxqj")
 _MARKS_AFTER_WORD = re.compile(rb"([a-z]+)([.,;:!?|%#$*&]+)").fullmatch
 
 
@@ -29,6 +31,15 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._words: dict[bytes, bytes] = {}
+        # Plain lower-case words need no normalising or splitting where the merges alone give the same ids.
+        self._model = self._tokenizer.model
+        self._direct = all(self._merged(w) == self._full(w) for w in _PROBES)
+
+    def _merged(self, word: str) -> list[int]:
+        return [t.id for t in self._model.tokenize(word)]
+
+    def _full(self, word: str) -> list[int]:
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
 
     def _encode_word(self, word: bytes) -> bytes:
         ids = self._words.get(word)
@@ -40,8 +51,8 @@ class WordEncoder:
             elif parts:
                 ids = self._encode_word(parts[1]) + self._encode_word(parts[2])
             else:
-                found = self._tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-                ids = np.asarray(found, "<u4").tobytes()
+                encode = self._merged if self._direct and _PLAIN(word) else self._full
+                ids = np.asarray(encode(word.decode()), "<u4").tobytes()
             self._words[word] = ids
         return ids
 
