@@ -7,15 +7,15 @@ and empty texts have no ids.
 from __future__ import annotations
 
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
-
 CACHED_WORDS = 600_000  # per Python worker; the cache starts anew beyond it
 
-_PLAIN = re.compile(rb"[a-z]+").fullmatch
-_PROBES = ("the", "quality", "thonster", "zxqj")
-_MARKS_AFTER_WORD = re.compile(rb"([a-z]+)([.,;:!?|%#$*&]+)").fullmatch
+_LETTERS = "a-zA-ZÀ-ÖØ-öø-ÿ"  # letters that normalising only lower-cases
+_SIMPLE = re.compile(f"([{_LETTERS}]+)([.,;:!?|%#$*&]*)").fullmatch
+_SMALL = [chr(c) for c in (*range(0x61, 0x7B), *range(0xDF, 0x100)) if chr(c).isalpha()]
+_PROBES = ("the", "quality", "thonster", "zxqj", "".join(_SMALL))
 
 
 def read_tokenizer(path: str) -> str:
@@ -31,29 +31,32 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._words: dict[bytes, bytes] = {}
-        # Plain lower-case words need no normalising or splitting where the merges alone give the same ids.
-        self._model = self._tokenizer.model
+        # Words of plain letters need no normalising or splitting where the merges alone give the same ids.
+        self._merge = self._tokenizer.model.tokenize
+        split = self._tokenizer.pre_tokenizer
+        self._symbols = {ord(c): "".join(s for s, _ in split.pre_tokenize_str(c)) for c in _SMALL} if split else {}
         self._direct = all(self._merged(w) == self._full(w) for w in _PROBES)
 
-    def _merged(self, word: str) -> list[int]:
-        return [t.id for t in self._model.tokenize(word)]
+    def _merged(self, letters: str) -> bytes:
+        ids = [t.id for t in self._merge(letters if letters.isascii() else letters.translate(self._symbols))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _full(self, word: str) -> list[int]:
-        return self._tokenizer.encode(word, add_special_tokens=False).ids
+    def _full(self, word: str) -> bytes:
+        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_word(self, word: bytes) -> bytes:
-        ids = self._words.get(word)
-        if ids is None:
-            lower = word.lower()
-            parts = _MARKS_AFTER_WORD(lower)
-            if lower != word:
-                ids = self._encode_word(lower)
-            elif parts:
-                ids = self._encode_word(parts[1]) + self._encode_word(parts[2])
-            else:
-                encode = self._merged if self._direct and _PLAIN(word) else self._full
-                ids = np.asarray(encode(word.decode()), "<u4").tobytes()
-            self._words[word] = ids
+        text = word.decode()
+        simple = _SIMPLE(text) if self._direct else None
+        if not simple:
+            return self._full(text)
+        letters, marks = simple[1].lower(), simple[2]
+        ids = self._words.get(letters.encode()) or self._merged(letters)
+        if marks:
+            key = marks.encode()
+            if key not in self._words:
+                self._words[key] = self._full(marks)
+            ids += self._words[key]
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -62,7 +65,7 @@ class WordEncoder:
             self._words.clear()
         words = text.encode().split()  # ASCII white space only
         for word in set(words).difference(self._words):
-            self._encode_word(word)
+            self._words[word] = self._encode_word(word)
         return b"".join(map(self._words.__getitem__, words))
 
 
