@@ -14,8 +14,8 @@ def new_folder(spark: SparkSession) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once as compressed Parquet and read it back, which also cuts its lineage."""
     path = new_folder(df.sparkSession)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
