@@ -37,26 +37,44 @@ _BALANCES = (2, 4)
 _PASSAGE = "doc_id long, start_word long, n_words long, match_doc_id long, match_start_word long, match_n_words long, similarity double"
 
 
+def _stretch_minima(keyed: np.ndarray, bounds: np.ndarray, shortest: int) -> np.ndarray:
+    """Places, each once and ascending, of the smallest value of every ``shortest`` neighbours inside one text."""
+    least, width = keyed, 1
+    while width < shortest:
+        step = min(width, shortest - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    ends = np.repeat(bounds, np.diff(bounds, prepend=0))[: len(least)]
+    least = least[np.arange(shortest, shortest + len(least)) <= ends]
+    return least[np.append(True, least[1:] != least[:-1])] if len(least) else least
+
+
 def compact_windows(values: np.ndarray, bounds: np.ndarray, shortest: int) -> np.ndarray:
     """Rows center, first, last of all Cartesian-tree nodes that span ``shortest`` values or more.
 
-    ``bounds`` are the ends of the texts laid end to end in ``values``.  All
-    trees grow together, one level at a time.
+    ``bounds`` are the ends of the texts laid end to end in ``values``.  The
+    centers of such nodes are the minima of all stretches of that length, and
+    so are the smaller values at which a node ends, so the trees are grown over
+    these few values alone; all trees grow together, one level at a time.
     """
+    bounds = np.asarray(bounds, np.int64)
     bits = np.uint64(max(1, int(len(values)).bit_length()))
-    places = np.arange(len(values), dtype=np.uint64)
-    keyed = np.append(values >> bits << bits | places, np.uint64(2**64 - 1))  # the smallest value brings its place
-    lo, hi = np.concatenate([[0], bounds[:-1]]).astype(np.int64), np.asarray(bounds, np.int64)
+    low = (np.uint64(1) << bits) - np.uint64(1)
+    minima = _stretch_minima(values & ~low | np.arange(len(values), dtype=np.uint64), bounds, shortest)
+    places = (minima & low).astype(np.int64)
+    ranked = np.append(minima & ~low | np.arange(len(minima), dtype=np.uint64), np.uint64(2**64 - 1))  # a value brings its rank
+    first, end = np.append(0, bounds[:-1])[: len(bounds)], bounds
+    lo, hi = np.searchsorted(places, first), np.searchsorted(places, end)
     out = []
     while True:
-        long = hi - lo >= shortest
-        lo, hi = lo[long], hi[long]
+        filled = lo < hi
+        lo, hi, first, end = lo[filled], hi[filled], first[filled], end[filled]
         if not len(lo):
             return np.concatenate(out, axis=1) if out else np.empty((3, 0), np.int64)
-        smallest = np.minimum.reduceat(keyed, np.stack([lo, hi], 1).ravel())[::2]
-        center = (smallest & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-        out.append(np.stack([center, lo, hi - 1]))
-        lo, hi = np.stack([lo, center + 1], 1).ravel(), np.stack([center, hi], 1).ravel()
+        root = (np.minimum.reduceat(ranked, np.stack([lo, hi], 1).ravel())[::2] & low).astype(np.int64)
+        center = places[root]
+        out.append(np.stack([center, first, end - 1]))
+        lo, hi = np.stack([lo, root + 1], 1).ravel(), np.stack([root, hi], 1).ravel()
+        first, end = np.stack([first, center + 1], 1).ravel(), np.stack([center, end], 1).ravel()
 
 
 def _windows(docs: DataFrame, shortest: int) -> DataFrame:
