@@ -14,8 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 
 SCALE_BITS = 20  # frequencies sum to 2^20
-LANES = 256
-CHECKPOINT = 256  # steps, 65,536 ids
+LANES = 1024
+CHECKPOINT = 128  # steps, 131,072 ids
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 _K = np.uint64(SCALE_BITS)

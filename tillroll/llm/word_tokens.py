@@ -7,7 +7,8 @@ and empty texts have no ids.
 from __future__ import annotations
 
 import re
-import struct
+import sys
+from array import array
 from functools import lru_cache
 
 CACHED_WORDS = 600_000  # per Python worker; the cache starts anew beyond it
@@ -24,13 +25,20 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
+def _packed(ids: list[int]) -> bytes:
+    out = array("I", ids)
+    if sys.byteorder == "big":
+        out.byteswap()
+    return out.tobytes()
+
+
 class WordEncoder:
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._words: dict[bytes, bytes] = {}
+        self._words: dict[bytes, bytes] = {}  # a plain dict of bytes costs the garbage collector nothing
         # Words of plain letters need no normalising or splitting where the merges alone give the same ids.
         self._merge = self._tokenizer.model.tokenize
         split = self._tokenizer.pre_tokenizer
@@ -38,12 +46,10 @@ class WordEncoder:
         self._direct = all(self._merged(w) == self._full(w) for w in _PROBES)
 
     def _merged(self, letters: str) -> bytes:
-        ids = [t.id for t in self._merge(letters if letters.isascii() else letters.translate(self._symbols))]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _packed([t.id for t in self._merge(letters if letters.isascii() else letters.translate(self._symbols))])
 
     def _full(self, word: str) -> bytes:
-        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
 
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode()
@@ -51,6 +57,8 @@ class WordEncoder:
         if not simple:
             return self._full(text)
         letters, marks = simple[1].lower(), simple[2]
+        if letters == text:
+            return self._merged(letters)
         ids = self._words.get(letters.encode()) or self._merged(letters)
         if marks:
             key = marks.encode()
