@@ -74,6 +74,17 @@ def test_ward_heights(pts):
     assert [labels[i] for i in range(7)] == [0, 0, 0, 1, 1, 1, 2]
 
 
+def test_ward_cuts_by_height_and_by_last_groups(pts):
+    tree = hierarchy.ward_tree(pts, ["x", "y"], 64)
+    # Merges below 2.35 leave four groups; the merge at the height itself is not made.
+    assert hierarchy.groups_at(tree, 2.35) == 4
+    assert hierarchy.groups_at(tree, tree.merges[0][2]) == 7
+    rows = hierarchy.cut_labels(pts, ["x", "y"], tree, {"low": 4, "high": 2, "all": 40}).collect()
+    assert len({r.leaf for r in rows}) == 7
+    assert sorted((r.customer_id, r["all"]) for r in rows) == [(i, i) for i in range(7)]
+    assert len({r.low for r in rows}) == 4 and len({(r.low, r.high) for r in rows}) == 4
+
+
 def test_kmeans_recovers_planted_clusters(spark):
     rng = np.random.default_rng(7)
     centres = np.array([[0, 0], [10, 0], [0, 10], [10, 10]])

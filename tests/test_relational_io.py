@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from tillroll.operators import relational as rel
 from tillroll.sources.stage_io import read_stage, write_rules, write_stage
+from tillroll.sources.tables import write_table
 
 
 def test_slice_keeps_nulls_under_inequality(spark):
@@ -53,3 +54,11 @@ def test_csv_round_trip_with_float_ids_and_arrays(spark):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
     assert write_rules(df, f"{root}/rules", by="segment") is True
     assert write_rules(df.limit(0), f"{root}/none") is False
+
+
+def test_rewriting_with_no_rows_leaves_an_empty_table(spark, tmp_path):
+    rules = spark.createDataFrame([("a", 1.5), ("b", 2.0)], "segment string, lift double")
+    path = str(tmp_path / "rules")
+    assert write_table(rules, path, ("segment",)).count() == 2
+    again = write_table(rules.limit(0), path, ("segment",))
+    assert again.count() == 0 and set(again.columns) == {"segment", "lift"}

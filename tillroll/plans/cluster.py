@@ -8,6 +8,8 @@ that plane like the others.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from tillroll.session import materialize, warehouse_dir
 from tillroll.sources.tables import write_table
 
 FINAL_K = 4
+CUT_HEIGHT = 8.0  # for a tree of CUT_HEIGHT_CUSTOMERS
+CUT_HEIGHT_CUSTOMERS = 200
+LAST_GROUPS = 40
 SWEEP_KS = range(2, 11)
 N_INIT = 10
 MIN_SAMPLES = 5
@@ -184,6 +189,17 @@ def ward_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hy.ward_labels(scaled, [f"z_{c}" for c in FEATURES], tree, FINAL_K).select("customer_id", "cluster")
 
 
+def cut_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's leaf of the Ward tree and their group at a height and at the last groups.
+
+    Ward heights grow with the square root of the number of customers, and so does the cut.
+    """
+    scaled, tree = _ward(spark, tables_dir)
+    height = CUT_HEIGHT * math.sqrt(tree.sizes.sum() / CUT_HEIGHT_CUSTOMERS)
+    cuts = {"height_group": hy.groups_at(tree, height), "last_group": LAST_GROUPS}
+    return hy.cut_labels(scaled, [f"z_{c}" for c in FEATURES], tree, cuts).select("customer_id", "leaf", *cuts)
+
+
 def clustered_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reduced customers with k-means, DBSCAN and Ward labels, stored once."""
     red = fit_reduction(spark, tables_dir)

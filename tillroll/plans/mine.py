@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import baskets as bk
 from tillroll.operators import rules as rl
+from tillroll.plans.cluster import final_table
 from tillroll.plans.inputs import clean_lines, customers, segment_actions, segment_params
 from tillroll.plans.sql_common import RFM_CTE, with_ctes
 from tillroll.session import materialize, warehouse_dir
@@ -84,12 +85,9 @@ def global_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mine_global_rules(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the global rule table (itemsets as arrays); nothing is written without rules."""
-    rules = materialize(global_rules(spark, tables_dir))
-    if rules.take(1):
-        root = out_dir or warehouse_dir(spark)
-        return write_table(rules, f"{root}/rules_global").select(*rl.RULE_COLUMNS)
-    return rules
+    """Write the global rule table (itemsets as arrays); without rules it is empty, whatever an earlier run found."""
+    root = out_dir or warehouse_dir(spark)
+    return write_table(global_rules(spark, tables_dir), f"{root}/rules_global").select(*rl.RULE_COLUMNS)
 
 
 def segment_mining(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[dict]]:
@@ -151,9 +149,7 @@ def mine_segment_rules(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Write rules partitioned by segment; a segment without rules gets no partition."""
     rules, _ = segment_mining(spark, tables_dir)
     root = out_dir or warehouse_dir(spark)
-    if rules.take(1):
-        return write_table(rules, f"{root}/rules_by_segment", ("segment",)).select(*SEGMENT_RULE_COLUMNS)
-    return rules
+    return write_table(rules, f"{root}/rules_by_segment", ("segment",)).select(*SEGMENT_RULE_COLUMNS)
 
 
 def rules_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -163,6 +159,24 @@ def rules_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return write_table(rl.rules_summary(rules, 5), f"{root}/rules_summary")
 
 
+def segment_rules_summary_by_cluster(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The five strongest rules of each named k-means cluster.
+
+    Customers are split by cluster name instead of RFM segment.  The names,
+    all rules (partitioned by name) and the summary are written as tables.
+    """
+    root = f"{out_dir or warehouse_dir(spark)}/rules_by_cluster"
+    names = write_table(final_table(spark, tables_dir).select("customer_id", "cluster_label"), f"{root}/customers")
+    labelled = bk.attach_segments(clean_lines(spark, tables_dir), names.withColumnRenamed("cluster_label", "segment"), "segment")
+    found, _ = segment_mining_of(spark, labelled, segment_params(spark, tables_dir).orderBy("segment_order").collect())
+    rules = write_table(found.withColumnRenamed("segment", "cluster_label"), f"{root}/rules", ("cluster_label",))
+    best = rl.top_rules_by_segment(rules, 5, "cluster_label").select(
+        "cluster_label", "rank", "antecedent", "consequent", "antecedent_label", "consequent_label",
+        "support", "confidence", "lift", "used_fallback",
+    )
+    return write_table(best, f"{root}/summary")
+
+
 def top_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rl.top_rules(global_rules(spark, tables_dir), 15)
 
@@ -384,144 +398,3 @@ counts AS (SELECT item, CAST(count(*) AS BIGINT) AS rules FROM items GROUP BY it
 SELECT CAST(row_number() OVER (ORDER BY rules DESC, item) AS BIGINT) AS rank, item, rules FROM counts
 """,
 )
-
-
-def _segment_rules_cte() -> str:
-    """Itemsets and rules per (segment, pass): pass 1 at the segment's thresholds, pass 2 at the retry ones."""
-    level = []
-    for k in range(3, 6):
-        level.append(
-            f"""c{k} AS (SELECT DISTINCT x.segment, x.pass, list_append(x.s, y.s[1]) AS s
-        FROM f{k - 1} x JOIN f1 y ON y.segment = x.segment AND y.pass = x.pass AND y.s[1] > x.s[{k - 1}]),
-f{k} AS (SELECT c.segment, c.pass, c.s, count(*) AS c FROM c{k} c JOIN bsk b ON b.segment = c.segment
-           AND list_has_all(b.items, c.s) JOIN passes p ON p.segment = c.segment AND p.pass = c.pass
-         GROUP BY c.segment, c.pass, c.s, p.n, p.ms HAVING count(*) / p.n >= p.ms)"""
-        )
-    levels = ",\n".join(level)
-    return (
-        RFM_CTE
-        + f""",
-named AS (SELECT c.invoice_no, r.segment, {_ITEM} AS item FROM clean c JOIN rfm r USING (customer_id)
-          WHERE c.description IS NOT NULL),
-bsk AS (SELECT segment, invoice_no, list_sort(list(DISTINCT item)) AS items FROM named GROUP BY segment, invoice_no
-        HAVING count(DISTINCT item) >= 2),
-nb AS (SELECT segment, count(*) AS n FROM bsk GROUP BY segment),
-passes AS (
-    SELECT sp.segment, 1 AS pass, sp.min_support AS ms, sp.min_lift AS ml, nb.n FROM segment_params sp JOIN nb USING (segment)
-    UNION ALL
-    SELECT sp.segment, 2, sp.min_support * sp.fallback_factor, sp.fallback_min_lift, nb.n
-    FROM segment_params sp JOIN nb USING (segment)
-),
-bitems AS (SELECT segment, invoice_no, unnest(items) AS item FROM bsk),
-f1 AS (SELECT b.segment, p.pass, [b.item] AS s, count(*) AS c FROM bitems b JOIN passes p USING (segment)
-       GROUP BY b.segment, p.pass, b.item, p.n, p.ms HAVING count(*) / p.n >= p.ms),
-f2 AS (SELECT a.segment, p.pass, [a.item, b.item] AS s, count(*) AS c
-       FROM bitems a JOIN bitems b ON a.segment = b.segment AND a.invoice_no = b.invoice_no AND a.item < b.item
-       JOIN passes p ON p.segment = a.segment
-       WHERE [a.item] IN (SELECT s FROM f1 WHERE f1.segment = a.segment AND f1.pass = p.pass)
-         AND [b.item] IN (SELECT s FROM f1 WHERE f1.segment = a.segment AND f1.pass = p.pass)
-       GROUP BY a.segment, p.pass, a.item, b.item, p.n, p.ms HAVING count(*) / p.n >= p.ms),
-{levels},
-itemsets AS (SELECT * FROM f1 UNION ALL SELECT * FROM f2 UNION ALL SELECT * FROM f3
-             UNION ALL SELECT * FROM f4 UNION ALL SELECT * FROM f5),
-splits AS (
-    SELECT segment, pass, list_filter(s, lambda x, i: ((m >> (i - 1)) & 1) = 1) AS antecedent,
-           list_filter(s, lambda x, i: ((m >> (i - 1)) & 1) = 0) AS consequent, c AS n_ac
-    FROM (SELECT segment, pass, s, c, unnest(range(1, (1 << len(s)) - 1)) AS m FROM itemsets WHERE len(s) >= 2)
-),
-measured AS (
-    SELECT sp.segment, sp.pass, sp.antecedent, sp.consequent, ia.c / p.n AS a, ic.c / p.n AS cs, sp.n_ac / p.n AS s,
-           sp.n_ac / ia.c AS conf, (sp.n_ac * CAST(p.n AS DOUBLE)) / (CAST(ia.c AS DOUBLE) * ic.c) AS lift, p.ml
-    FROM splits sp
-    JOIN itemsets ia ON ia.segment = sp.segment AND ia.pass = sp.pass AND ia.s = sp.antecedent
-    JOIN itemsets ic ON ic.segment = sp.segment AND ic.pass = sp.pass AND ic.s = sp.consequent
-    JOIN passes p ON p.segment = sp.segment AND p.pass = sp.pass
-),
-seg_rules_all AS (
-    SELECT segment, pass, antecedent, consequent, a AS antecedent_support, cs AS consequent_support, s AS support,
-           conf AS confidence, lift, 1.0 AS representativity, s - a * cs AS leverage,
-           CASE WHEN conf = 1 THEN CAST('inf' AS DOUBLE) ELSE (1 - cs) / (1 - conf) END AS conviction,
-           CASE WHEN greatest(s * (1 - a), a * (cs - s)) = 0 THEN 0.0
-                ELSE (s - a * cs) / greatest(s * (1 - a), a * (cs - s)) END AS zhangs_metric,
-           s / (a + cs - s) AS jaccard,
-           CASE WHEN cs = 1 THEN 0.0 ELSE (conf - cs) / (1 - cs) END AS certainty,
-           (s / a + s / cs) / 2 AS kulczynski,
-           {_label("antecedent")} AS antecedent_label, {_label("consequent")} AS consequent_label
-    FROM measured WHERE lift >= ml
-),
-first_pass AS (
-    SELECT sp.segment, sp.segment_order,
-           (SELECT count(*) FROM itemsets i WHERE i.segment = sp.segment AND i.pass = 1) AS n_itemsets,
-           (SELECT count(*) FROM seg_rules_all r WHERE r.segment = sp.segment AND r.pass = 1) AS n_rules
-    FROM segment_params sp
-),
-chosen AS (
-    SELECT segment, segment_order, n_itemsets, n_itemsets > 0 AND n_rules = 0 AS used_fallback FROM first_pass
-),
-seg_rules AS (
-    SELECT r.* EXCLUDE (pass), ch.used_fallback
-    FROM seg_rules_all r JOIN chosen ch USING (segment)
-    WHERE ch.n_itemsets > 0 AND r.pass = CASE WHEN ch.used_fallback THEN 2 ELSE 1 END
-)
-"""
-    )
-
-
-SEGMENT_RULES_CTE = _segment_rules_cte()
-
-MINE_SEGMENT_RULES_SQL = with_ctes(
-    SEGMENT_RULES_CTE,
-    """
-SELECT segment, antecedent, consequent, antecedent_support, consequent_support, support, confidence, lift,
-       representativity, leverage, conviction, zhangs_metric, jaccard, certainty, kulczynski,
-       antecedent_label, consequent_label, used_fallback
-FROM seg_rules
-""",
-)
-
-RULES_SUMMARY_SQL = with_ctes(
-    SEGMENT_RULES_CTE,
-    """
-, top_ranked AS (
-    SELECT *, CAST(row_number() OVER (PARTITION BY segment ORDER BY lift DESC, antecedent, consequent) AS BIGINT) AS rank
-    FROM seg_rules
-)
-SELECT segment, rank, antecedent_label, consequent_label, support, confidence, lift FROM top_ranked WHERE rank <= 5
-""",
-)
-
-CROSS_SELL_SQL = with_ctes(
-    SEGMENT_RULES_CTE,
-    """
-, best AS (
-    SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY segment ORDER BY lift DESC, antecedent, consequent) AS rn FROM seg_rules
-    ) WHERE rn = 1
-)
-SELECT a.segment, b.lift IS NOT NULL AS has_rule, b.antecedent_label, b.consequent_label, b.lift,
-       CASE WHEN b.lift IS NULL THEN a.default_offer END AS default_offer
-FROM segment_actions a LEFT JOIN best b USING (segment)
-""",
-)
-
-_GLOBAL_COUNTS = with_ctes(
-    GLOBAL_RULES_CTE,
-    "SELECT 'All' AS scope, 0 AS o, (SELECT count(*) FROM itemsets) AS itemsets, "
-    "(SELECT count(*) FROM rules) AS rules, false AS used_fallback",
-)
-
-_SEGMENT_COUNTS = with_ctes(
-    SEGMENT_RULES_CTE,
-    """
-SELECT ch.segment AS scope, ch.segment_order AS o, ch.n_itemsets AS itemsets,
-       (SELECT count(*) FROM seg_rules r WHERE r.segment = ch.segment) AS rules,
-       coalesce(ch.used_fallback, false) AS used_fallback
-FROM chosen ch
-""",
-)
-
-RULE_COUNTS_SQL = f"""
-SELECT scope, CAST(itemsets AS BIGINT) AS itemsets, CAST(rules AS BIGINT) AS rules, used_fallback
-FROM (SELECT * FROM ({_GLOBAL_COUNTS}) UNION ALL SELECT * FROM ({_SEGMENT_COUNTS}))
-ORDER BY o
-"""

@@ -28,10 +28,11 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     """Overwrite a Parquet table and return a DataFrame that scans it back.
 
     Reading the written files back cuts the lineage, so later stages start
-    from the stored table instead of recomputing the chain.
+    from the stored table instead of recomputing the chain.  An empty table
+    keeps its columns.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
