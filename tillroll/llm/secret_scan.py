@@ -5,7 +5,8 @@ hexadecimal strings.  Beyond them, every long run of key characters that
 holds a digit is a candidate: a window slides over it, the counts of its
 characters change by one in and one out, and the greatest Shannon entropy of
 a window is held against the limit of the run's character class.  Candidates
-on the allow-list and those inside a known form add nothing.
+on the allow-list and those inside a known form add nothing; one that reaches
+beyond a known form is listed beside it.
 
 Offsets are code points, ends exclusive.  Null and empty texts have no spans.
 """
@@ -101,10 +102,10 @@ def with_secrets(docs: DataFrame, text_col: str = "text", out: str = "secrets")
         F.concat(_found(text, "assign", long_enough), _found(text, "access", lambda m: F.lit(True)), _found(text, "hex", lambda m: F.lit(True)))
     )
     found = docs.withColumn("_secret_base", base).withColumn("_secret_random", _found(text, "entropy", _random))
-    apart = F.filter(
-        "_secret_random", lambda r: ~F.exists("_secret_base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"]))
+    beyond = F.filter(
+        "_secret_random", lambda r: ~F.exists("_secret_base", lambda b: (b["start"] <= r["start"]) & (r["end"] <= b["end"]))
     )
-    both = F.array_sort(F.concat("_secret_base", apart))
+    both = F.array_sort(F.concat("_secret_base", beyond))
     return found.withColumn(out, F.struct(F.col("_secret_base").alias("base"), both.alias("all"))).drop("_secret_base", "_secret_random")
 
 
