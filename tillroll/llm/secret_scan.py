@@ -1,10 +1,12 @@
 """Secrets in texts: known forms, and strings that are too random to be words.
 
 Known forms are assignments to password-like names, access key ids and long
-hexadecimal strings.  Beyond them, every long run of key characters that
-holds a digit is a candidate: a window slides over it, the counts of its
-characters change by one in and one out, and the greatest Shannon entropy of
-a window is held against the limit of the run's character class.  Candidates
+hexadecimal strings.  Beyond them, every long run of key characters is a
+candidate: a window slides over it, the counts of its characters change by one
+in and one out, and the greatest Shannon entropy of a window is held against
+the limit of the run's character class.  Long words and joined ones reach the
+same entropy as random letters, so where a class could hold words, windows made
+mostly of letter pairs that are frequent in words do not count.  Candidates
 on the allow-list and those inside a known form add nothing; one that reaches
 beyond a known form is listed beside it.
 
@@ -25,12 +27,29 @@ PATTERNS = {
     "assign": _ASSIGN_NAME + r"([A-Za-z0-9+/_.=-]+)",
     "access": "AKIA[A-Z0-9]{16,}",
     "hex": "[0-9a-f]{24,}",
-    "entropy": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}",
+    "entropy": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}",
 }
 MIN_ASSIGNED = 6
 WINDOW = 20
-#: Character class of a candidate -> least bits per character in some window.
-ENTROPY_LIMITS = {"^[0-9]+$": 3.3, "^[0-9A-Fa-f]+$": 3.0, "^[A-Z0-9]+$": 3.6, "": 3.8}
+#: Character class of a candidate -> least bits per character in some window, and whether the class could hold words.
+#: 99.5 % of random strings of ``WINDOW`` characters of the class reach the limit.
+ENTROPY_LIMITS = {
+    "^[0-9+/_-]+=*$": (2.42, False),
+    "^[0-9A-Fa-f]+=*$": (2.82, False),
+    "^(?=.*[0-9])[A-Z0-9]+=*$": (3.34, False),
+    "^(?=.*[0-9])[a-z0-9+/_-]+=*$": (3.34, True),
+    "^([a-z+/_-]+|[A-Z+/_-]+)=*$": (3.17, True),
+    "^[A-Za-z+/_-]+=*$": (3.52, True),
+    "": (3.58, True),
+}
+SURE_BITS = 3.8  # with a digit in the string, enough even for windows that look like words
+#: Frequent letter pairs of English, French, German and Spanish words; a sixth of random pairs are among them.
+WORD_PAIRS = (
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra ce li ch ll be ma si "
+    "om ur ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so rs un lo wa ge ie wh ee wi em ad ol rt po we na ei au sc ue qu ux "
+    "eu do ht ke hr da ah ig ff"
+).split()
+MAX_WORD_PAIRS = 8  # of the 19 in a window
 #: Ids and placeholders that look random but protect nothing.
 ALLOWED = (
     "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
@@ -60,10 +79,21 @@ def _found(text: Column, kind: str, keep: Callable[[Column], Column]) -> Column:
     return F.when(text.rlike(pattern), summed).otherwise(none)
 
 
-def window_entropy(run: Column) -> Column:
-    """Greatest entropy, in bits per character, of ``WINDOW`` neighbouring characters of ``run``."""
+def window_entropy(run: Column, skip_words: bool = False) -> Column:
+    """Greatest entropy, in bits per character, of ``WINDOW`` neighbouring characters of ``run``.
+
+    With ``skip_words``, windows with more than ``MAX_WORD_PAIRS`` frequent letter pairs do not count; in a run without
+    digits, a separator is taken for the joint between words.
+    """
     chars = F.split(run, "")
     kinds = F.array_distinct(chars)
+    frequent = F.array(*[F.lit(p) for p in WORD_PAIRS])
+
+    def paired(i: Column) -> Column:
+        """1 if the character at ``i`` and the one before it are a pair as in words."""
+        before, here = F.get(chars, i - 1), F.get(chars, i)
+        joint = ~run.rlike("[0-9]") & (before.isin(*"+/_-") | here.isin(*"+/_-"))
+        return F.coalesce((joint | F.array_contains(frequent, F.lower(F.concat(before, here)))).cast("int"), F.lit(0))
 
     def weight(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(F.greatest(n, F.lit(1)).cast("double"))).otherwise(F.lit(0.0))
@@ -77,21 +107,28 @@ def window_entropy(run: Column) -> Column:
         )
         counts = F.transform(acc["counts"], lambda n, j: n + (j == new).cast("int") - (j == old).cast("int"))
         total = acc["total"] + change
-        bits = F.when(i >= WINDOW - 1, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(F.lit(0.0))
-        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(acc["best"], bits).alias("best"))
+        pairs = acc["pairs"] + paired(i) - paired(i - WINDOW + 1) if skip_words else acc["pairs"]
+        counted = (i >= WINDOW - 1) & (pairs <= MAX_WORD_PAIRS)
+        bits = F.when(counted, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(F.lit(0.0))
+        return F.struct(counts.alias("counts"), total.alias("total"), pairs.alias("pairs"), F.greatest(acc["best"], bits).alias("best"))
 
-    start = F.struct(F.transform(kinds, lambda _: F.lit(0)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+    start = F.struct(
+        F.transform(kinds, lambda _: F.lit(0)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0).alias("pairs"), F.lit(0.0).alias("best")
+    )
     return F.aggregate(F.sequence(F.lit(0), F.size(chars) - 1), start, slide, lambda acc: acc["best"])
 
 
 def _random(run: Column) -> Column:
-    limit = F.lit(None).cast("double")
-    for pattern, bits in ENTROPY_LIMITS.items():
+    limit, wordy = F.lit(None).cast("double"), F.lit(None).cast("boolean")
+    for pattern, (bits, words) in ENTROPY_LIMITS.items():
         limit = F.coalesce(limit, F.when(run.rlike(pattern), F.lit(bits)))
+        wordy = F.coalesce(wordy, F.when(run.rlike(pattern), F.lit(words)))
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | run.rlike(pattern)
-    return ~allowed & (window_entropy(run) >= limit)
+    plain = F.when(wordy, F.when(run.rlike("[0-9]"), F.lit(SURE_BITS))).otherwise(limit)
+    random = F.coalesce(window_entropy(run) >= plain, F.lit(False)) | (wordy & (window_entropy(run, skip_words=True) >= limit))
+    return ~allowed & random
 
 
 def with_secrets(docs: DataFrame, text_col: str = "text", out: str = "secrets") -> DataFrame:
