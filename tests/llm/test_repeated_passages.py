@@ -19,6 +19,17 @@ def test_windows_cover_every_stretch_once():
                 assert sum(a <= lo and hi <= b and c == center for c, a, b in windows) == 1
 
 
+def test_passages_side_by_side_that_lie_apart_in_the_other_text():
+    rng = np.random.default_rng(6)
+    fresh = lambda n: rng.integers(0, 2**63, n).astype(np.uint64)
+    for gap in (0, 5, 14, 40):
+        one, two = fresh(56), fresh(56)
+        own = np.concatenate([fresh(30), one, fresh(gap), two, fresh(30)])
+        other = np.concatenate([fresh(10), two, fresh(300), one, fresh(20)])
+        found = sorted(rp.shared_passages(own, other, 46))
+        assert found == [(30, 86, 366, 422, 1.0), (86 + gap, 142 + gap, 10, 66, 1.0)]
+
+
 def test_planted_passages(spark):
     rng = random.Random(4)
     text = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]

@@ -166,21 +166,55 @@ def _best_span(hit: np.ndarray, balance: int) -> tuple[int, int]:
     return int(total[: end + 1].argmin()) if end else 0, end
 
 
+def _halves(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
+    """The parts of ``own`` before and after its widest break: unmatched shingles, or a jump in ``other``."""
+    order = np.argsort(other, kind="stable")
+    place = order[np.minimum(np.searchsorted(other, own, sorter=order), len(other) - 1)]
+    hits = np.flatnonzero(other[place] == own)
+    if len(hits) < 2:
+        return []
+    step, place = np.diff(hits), place[hits]
+    # A shingle may occur in several places, so neighbours follow each other if either one's place says so.
+    ahead, back = np.minimum(place[:-1] + step, len(other) - 1), np.maximum(place[1:] - step, 0)
+    follows = (other[ahead] == own[hits[1:]]) | (other[back] == own[hits[:-1]])
+    size = step - 1 + np.where(follows, 0, np.abs(np.diff(place) - step))
+    k = int(size.argmax())
+    return [(int(hits[0]), int(hits[k]) + 1), (int(hits[k + 1]), int(hits[-1]) + 1)] if size[k] else []
+
+
 def shared_passages(own: np.ndarray, other: np.ndarray, shortest: int) -> list[tuple[int, int, int, int, float]]:
-    """(first, end, other first, other end, similarity) of the passages that two shingle sequences share."""
+    """(first, end, other first, other end, similarity) of the passages that two shingle sequences share.
+
+    Passages side by side in one sequence can lie apart in the other, so a
+    stretch that is not similar as a whole is halved at its widest break until
+    its parts are similar or too short.
+    """
     out, hit = [], np.isin(own, other)
+
+    def similar(a: int, b: int, balance: int) -> bool:
+        c, d = _best_span(np.isin(other, own[a:b]), balance)
+        if min(b - a, d - c) < shortest:
+            return False
+        mine, theirs = distinct(own[a:b]), distinct(other[c:d])
+        both = len(np.intersect1d(mine, theirs, assume_unique=True))
+        similarity = both / (len(mine) + len(theirs) - both)
+        if similarity >= MIN_SIMILARITY:
+            out.append((a, b, c, d, similarity))
+        return similarity >= MIN_SIMILARITY
+
     while hit.sum() * 5 >= shortest * 4:
         for balance in _BALANCES:
             a, b = _best_span(hit, balance)
-            c, d = _best_span(np.isin(other, own[a:b]), balance)
-            mine, theirs = distinct(own[a:b]), distinct(other[c:d])
-            both = len(np.intersect1d(mine, theirs, assume_unique=True))
-            similarity = both / max(1, len(mine) + len(theirs) - both)
-            if min(b - a, d - c) >= shortest and similarity >= MIN_SIMILARITY:
-                out.append((a, b, c, d, similarity))
+            if similar(a, b, balance):
                 break
-        if b - a < shortest:
-            break
+        else:
+            parts = [(a, b)] if b - a >= shortest else []
+            while parts:
+                first, end = parts.pop()
+                for lo, hi in _halves(own[first:end], other):
+                    lo, hi = first + lo, first + hi
+                    if hi - lo >= shortest and not any(similar(lo, hi, balance) for balance in _BALANCES):
+                        parts.append((lo, hi))
         hit[a:b] = False
     return out
 
