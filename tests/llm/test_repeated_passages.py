@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from tillroll.llm import repeated_passages as rp
 
@@ -58,5 +59,23 @@ def test_planted_passages(spark):
         assert abs(r.start_word - start) <= 12 and abs(r.start_word + r.n_words - start - n) <= 12
 
 
+@pytest.mark.parametrize("block", [1_000_000, 400])
+def test_passage_made_of_frequent_phrases(spark, monkeypatch, block):
+    monkeypatch.setattr(rp, "GROUP_SHINGLES", block)
+    rng = random.Random(8)
+    text = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    rows = []
+    for k in range(6):
+        one, two = text(30), text(30)
+        for i in range(12):
+            # The smallest and the largest ids hold both phrases far apart, those between them the whole passage.
+            middle = one + two if 4 <= i < 8 else one + text(50) + two
+            rows.append((100 * i + k, " ".join(text(20) + middle + text(20))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = rp.repeated_passages(docs).collect()
+    assert {r.doc_id for r in got} == {100 * i + k for i in range(4, 8) for k in range(6)}
+    assert all(r.match_doc_id % 100 == r.doc_id % 100 and abs(r.start_word - 20) <= 2 and abs(r.n_words - 60) <= 4 for r in got)
+
+
 def test_no_documents(spark):
     assert rp.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0

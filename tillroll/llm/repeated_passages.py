@@ -4,10 +4,15 @@ For every hash function a text falls into compact windows: all stretches of a
 window that hold its smallest shingle hash share that min-hash.  The windows
 come from the Cartesian tree over the hashes, cut off below the shortest
 passage, so there are about two per passage length.  Documents with equal
-values meet through the smallest and the largest id that has the value, never
-pair by pair.  Where the windows of enough hash functions overlap by a whole
-passage, the document is compared with those documents shingle by shingle, and
-stretches with a Jaccard similarity of 0.8 or more are reported on both sides.
+values first meet through the smallest and the largest id that has the value.
+Where the windows of enough hash functions overlap by a whole passage, the
+document is compared with those documents shingle by shingle, and stretches
+with a Jaccard similarity of 0.8 or more are reported on both sides.
+
+Those two documents may hold only a phrase of the passage.  So wherever a
+stretch agrees with others in two functions and no passage was found there,
+the document is searched against all that agree in the same two, until it has
+a partner or none is left.  Such groups are searched in blocks of bounded size.
 
 Null texts, empty ones and those shorter than a passage have none.  A document
 never matches itself; repeated rows of one id count as one document.
@@ -24,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.shingles import distinct, mixed, shingle_sequence
 from tillroll.llm.storage import stored
+from tillroll.session import shuffle_partitions
 
 WIDTH = 5
 MIN_WORDS = 50
@@ -31,6 +37,7 @@ FUNCTIONS = 3
 ENOUGH = 2  # hash functions that must agree: 90 % of passages at the limit, 97 % at 0.9, all exact ones
 BLOCK = 1 << 20  # shingles whose windows are found together
 MIN_SIMILARITY = 0.8
+GROUP_SHINGLES = 1_000_000  # of a group, in one block
 #: Shingles that must match for each one that does not, at the ends of a stretch; the wider stretch is tried first.
 _BALANCES = (2, 4)
 
@@ -78,7 +85,7 @@ def compact_windows(values: np.ndarray, bounds: np.ndarray, shortest: int) -> np
 
 
 def _windows(docs: DataFrame, shortest: int) -> DataFrame:
-    """(doc_id, value, f, lo, hi): the windows of all hash functions; functions have values of their own."""
+    """(doc_id, value, f, center, lo, hi): the windows of all hash functions; functions have values of their own."""
     seeds = mixed(np.arange(1, FUNCTIONS + 1, dtype=np.uint64))
 
     def found(doc_ids: list[int], held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +97,7 @@ def _windows(docs: DataFrame, shortest: int) -> DataFrame:
             before = np.concatenate([[0], ends])[doc]
             yield pa.record_batch(
                 {"doc_id": np.asarray(doc_ids)[doc], "value": values[center].view(np.int64), "f": np.full(len(doc), f, np.int32),
-                 "lo": (lo - before).astype(np.int32), "hi": (hi - before).astype(np.int32)}
+                 "center": (center - before).astype(np.int32), "lo": (lo - before).astype(np.int32), "hi": (hi - before).astype(np.int32)}
             )
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +116,7 @@ def _windows(docs: DataFrame, shortest: int) -> DataFrame:
         if held:
             yield from found(doc_ids, held)
 
-    return docs.mapInArrow(windows, "doc_id long, value long, f int, lo int, hi int")
+    return docs.mapInArrow(windows, "doc_id long, value long, f int, center int, lo int, hi int")
 
 
 def _cover(windows: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -125,7 +132,7 @@ def _cover(windows: np.ndarray) -> Iterator[tuple[int, int, int]]:
         windows = windows[~mine]
 
 
-def _candidates(hits: DataFrame, shortest: int) -> DataFrame:
+def _candidates(per_doc: DataFrame, shortest: int) -> DataFrame:
     """(doc_id, places) with places (other, lo, hi): where windows of enough functions overlap by a passage."""
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,8 +161,139 @@ def _candidates(hits: DataFrame, shortest: int) -> DataFrame:
 
     place = pa.struct([(n, pa.int64()) for n in ("other", "lo", "hi")])
     schema = pa.schema([("doc_id", pa.int64()), ("places", pa.list_(place))])
-    per_doc = hits.groupBy("doc_id").agg(F.collect_list(F.struct("f", "lo", "hi", "least", "most")).alias("hits"))
-    return per_doc.mapInArrow(overlap, "doc_id long, places array<struct<other:long,lo:long,hi:long>>")
+    return per_doc.select("doc_id", "hits").mapInArrow(overlap, "doc_id long, places array<struct<other:long,lo:long,hi:long>>")
+
+
+def _agreements(per_doc: DataFrame, found: DataFrame, shortest: int) -> DataFrame:
+    """(key, doc_id, lo, hi, open): stretches whose smallest hashes under two functions also occur elsewhere.
+
+    ``key`` stands for the two hashes.  A stretch is open if no passage in ``found`` holds both shingles.
+    """
+    names = ("key", "doc_id", "lo", "hi", "open")
+
+    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, hit, spans in zip(*batch.columns):
+                f, center, value, lo, hi = (np.asarray(hit.values.field(n)) for n in ("f", "center", "value", "lo", "hi"))
+                value = value.view(np.uint64)
+                known = np.array([(s["start_word"], s["start_word"] + s["n_words"] - WIDTH + 1) for s in spans.as_py() or []]).reshape(-1, 2)
+                first, stop = np.maximum(lo, center - shortest + 1), np.minimum(center, hi - shortest + 1) + 1
+                at = []  # per function, the window that holds the smallest hash of the stretch at each start
+                for one in np.unique(f):
+                    mine = np.flatnonzero(f == one)
+                    size = (stop - first)[mine]
+                    at.append(np.full(stop.max() + 1, -1))
+                    at[-1][np.arange(size.sum()) + np.repeat(first[mine] - np.cumsum(size) + size, size)] = np.repeat(mine, size)
+                for i, one in enumerate(at):
+                    for two in at[i + 1 :]:
+                        new = np.append(True, (one[1:] != one[:-1]) | (two[1:] != two[:-1]))
+                        start = np.flatnonzero(new)
+                        end = np.append(start[1:], len(one))
+                        both = (one[start] >= 0) & (two[start] >= 0)
+                        start, end = start[both], end[both]
+                        if not len(start):
+                            continue
+                        a, b = one[start], two[start]
+                        left, right = np.minimum(center[a], center[b]), np.maximum(center[a], center[b])
+                        is_open = np.ones(len(a), bool)
+                        for x, y in known:
+                            is_open &= (left < x) | (right >= y)
+                        key = mixed(value[a] ^ mixed(value[b])).view(np.int64)
+                        ends = (end + shortest - 2).astype(np.int64)
+                        yield pa.record_batch([key, np.full(len(a), doc_id.as_py()), start.astype(np.int64), ends, is_open], names)
+
+    of_doc = found.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "n_words")).alias("spans"))
+    return per_doc.join(of_doc, "doc_id", "left").select("doc_id", "hits", "spans").mapInArrow(
+        agree, "key long, doc_id long, lo long, hi long, open boolean"
+    )
+
+
+def partners_in_group(stretches: list[np.ndarray], queries: np.ndarray, targets: np.ndarray, docs: np.ndarray, shortest: int) -> list[tuple[int, int]]:
+    """(query, target) pairs that share passages, as few as explain all that a query shares with any target."""
+    owners = np.repeat(np.flatnonzero(targets), [len(distinct(stretches[i])) for i in np.flatnonzero(targets)])
+    values = np.concatenate([distinct(stretches[i]) for i in np.flatnonzero(targets)] or [np.empty(0, np.uint64)])
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    least, out = -(-shortest * 4 // 5), []  # shingles that a passage has in common at least
+    for q in np.flatnonzero(queries):
+        left, ruled_out = np.ones(len(stretches[q]), bool), docs == docs[q]
+        while left.sum() >= least:
+            mine = distinct(stretches[q][left])
+            lo, hi = np.searchsorted(values, mine), np.searchsorted(values, mine, side="right")
+            size = hi - lo
+            shared = np.bincount(owners[np.arange(size.sum()) + np.repeat(lo - np.cumsum(size) + size, size)], minlength=len(stretches))
+            shared[ruled_out] = 0
+            new = False
+            for t in np.argsort(-shared, kind="stable")[: (shared >= least).sum()]:
+                ruled_out[t] = True
+                for a, b, *_ in shared_passages(stretches[q], stretches[t], shortest):
+                    new |= bool(left[a:b].any())
+                    left[a:b] = False
+                if new:
+                    out.append((int(q), int(t)))
+                    break
+            if not new:
+                break
+    return out
+
+
+def _more_places(source: DataFrame, agreements: DataFrame, shortest: int) -> DataFrame:
+    """(doc_id, places) like the first candidates, for open stretches and confirmed partners."""
+    agreements = stored(agreements)
+    wanted = agreements.filter("open").select("key").distinct()
+    each = stored(
+        agreements.join(wanted, "key", "left_semi").groupBy("key", "doc_id").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.max("open").alias("open"))
+    )
+    # Keys with the same documents are one group.
+    groups = each.groupBy("key").agg(F.bit_xor(F.xxhash64("doc_id")).alias("g"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("key", "g")
+    members = stored(each.join(groups, "key").groupBy("g", "doc_id").agg(
+        F.greatest(F.min("lo") - shortest, F.lit(0)).alias("lo"), (F.max("hi") + shortest).alias("hi"), F.max("open").alias("open")
+    ))
+    blocks = members.groupBy("g").agg(F.ceil(F.sum(F.col("hi") - F.col("lo")) / GROUP_SHINGLES).cast("long").alias("blocks"))
+    own, every = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    member = members.join(blocks, "g").withColumn("own", own)
+    # Every block of open stretches meets every block of the group; a task holds one of each.
+    as_target = member.select("g", "doc_id", "lo", "hi", F.explode(every).alias("i"), F.col("own").alias("j"), F.lit(False).alias("query"))
+    as_query = member.filter("open").select("g", "doc_id", "lo", "hi", F.col("own").alias("i"), F.explode(every).alias("j"), F.lit(True).alias("query"))
+    places = as_target.unionByName(as_query).groupBy("doc_id").agg(F.collect_list(F.struct("g", "i", "j", "query", "lo", "hi")).alias("places"))
+    fields = [("g", pa.int64()), ("i", pa.int64()), ("j", pa.int64()), ("query", pa.bool_()), ("lo", pa.int64()), ("hi", pa.int64())]
+    schema = pa.schema([("doc_id", pa.int64()), *fields, ("shingles", pa.binary())])
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, found in zip(*(c.to_pylist() for c in batch.columns)):
+                shingles = shingle_sequence(text, WIDTH)
+                for i in range(0, len(found), 256):
+                    rows = [{"doc_id": doc_id, "shingles": shingles[p["lo"] : p["hi"] + 1].tobytes(), **p} for p in found[i : i + 256]]
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held = None, []
+
+        def confirmed() -> pa.RecordBatch:
+            pairs = []
+            if any(h[1] for h in held):
+                docs, query = np.array([h[0] for h in held]), np.array([h[1] for h in held])
+                pairs = partners_in_group([h[4] for h in held], query, ~query, docs, shortest)
+            rows = [(held[q][0], held[t][0], held[q][2], held[q][3]) for q, t in pairs]
+            return pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 4)], ["doc_id", "other", "lo", "hi"])
+
+        for batch in batches:
+            for doc_id, g, i, j, query, lo, hi, shingles in zip(*batch.columns):
+                if (here := (g.as_py(), i.as_py(), j.as_py())) != key:
+                    yield confirmed()
+                    key, held = here, []
+                held.append((doc_id.as_py(), query.as_py(), lo.as_py(), hi.as_py(), np.frombuffer(shingles.as_py(), np.uint64)))
+        yield confirmed()
+
+    rows = source.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(
+        spread, "doc_id long, g long, i long, j long, query boolean, lo long, hi long, shingles binary"
+    )
+    grouped = rows.repartition(shuffle_partitions(source.sparkSession), "g", "i", "j").sortWithinPartitions("g", "i", "j", "doc_id")
+    pairs = grouped.mapInArrow(search, "doc_id long, other long, lo long, hi long").groupBy("doc_id", "other").agg(
+        F.greatest(F.min("lo") - shortest, F.lit(0)).alias("lo"), (F.max("hi") + shortest).alias("hi")
+    )
+    return pairs.groupBy("doc_id").agg(F.collect_list(F.struct("other", "lo", "hi")).alias("places"))
 
 
 def _best_span(hit: np.ndarray, balance: int) -> tuple[int, int]:
@@ -219,13 +357,8 @@ def shared_passages(own: np.ndarray, other: np.ndarray, shortest: int) -> list[t
     return out
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per passage of a document that another document repeats, with its place there."""
-    shortest = min_words - WIDTH + 1
-    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    windows = _windows(source, shortest)
-    shared = windows.groupBy("value").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least < most")
-    pairs = stored(_candidates(windows.join(shared, "value"), shortest))
+def _compared(source: DataFrame, pairs: DataFrame, shortest: int) -> DataFrame:
+    """The passages that documents share with those named in their places, as seen from the former."""
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,7 +388,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     own = source.join(pairs, "doc_id").select("doc_id", "text", "places").mapInArrow(stretches, "doc_id long, other long, lo long, shingles binary")
     wanted = pairs.select(F.explode("places.other").alias("doc_id")).distinct()
     others = source.join(wanted, "doc_id").select(F.col("doc_id").alias("other"), F.col("text").alias("other_text"))
-    found = stored(own.join(others, "other").select("doc_id", "other", "lo", "shingles", "other_text").mapInArrow(compare, _PASSAGE))
+    return stored(own.join(others, "other").select("doc_id", "other", "lo", "shingles", "other_text").mapInArrow(compare, _PASSAGE))
+
+
+def _both_sides(found: DataFrame) -> DataFrame:
+    """(doc_id, start_word, n_words, match_doc_id, similarity) of the passages in ``found`` and of their other sides."""
     # The documents that others were compared with repeat the passage too; one partner each is enough.
     back = found.groupBy(
         F.col("match_doc_id").alias("doc_id"), F.col("match_start_word").alias("start_word"), F.col("match_n_words").alias("n_words")
@@ -263,3 +400,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return found.select("doc_id", "start_word", "n_words", "match_doc_id", "similarity").unionByName(back).dropDuplicates(
         ["doc_id", "start_word", "n_words", "match_doc_id"]
     )
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """One row per passage of a document that another document repeats, with its place there."""
+    shortest = min_words - WIDTH + 1
+    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    windows = _windows(source, shortest)
+    shared = windows.groupBy("value").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least < most")
+    hit = F.struct("f", "center", "value", "lo", "hi", "least", "most")
+    per_doc = stored(windows.join(shared, "value").groupBy("doc_id").agg(F.collect_list(hit).alias("hits")))
+    first = _compared(source, stored(_candidates(per_doc, shortest)), shortest)
+    more = _more_places(source, _agreements(per_doc, _both_sides(first), shortest), shortest)
+    return _both_sides(first.unionByName(_compared(source, stored(more), shortest)))
