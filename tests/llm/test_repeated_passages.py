@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tillroll.llm import repeated_passages as rp
+from tillroll.llm.shingles import shingle_sequence
 
 
 def test_windows_cover_every_stretch_once():
@@ -77,5 +78,20 @@ def test_passage_made_of_frequent_phrases(spark, monkeypatch, block):
     assert all(r.match_doc_id % 100 == r.doc_id % 100 and abs(r.start_word - 20) <= 2 and abs(r.n_words - 60) <= 4 for r in got)
 
 
+def test_recall_near_the_limit(spark):
+    rng = random.Random(9)
+    text = lambda n: [f"w{rng.randrange(50_000)}" for _ in range(n)]
+    rows, similar = [], set()
+    for i in range(400):
+        passage = text(60)
+        edited = passage[:30] + ["changed"] + passage[31:]
+        pair = [" ".join(text(40) + p + text(40)) for p in (passage, edited)]
+        rows += [(2 * i, pair[0]), (2 * i + 1, pair[1])]
+        if rp.shared_passages(*(shingle_sequence(t) for t in pair), 46):
+            similar.add(2 * i)
+    got = {r.doc_id for r in rp.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(similar) == 400 and similar <= got
+
+
 def test_no_documents(spark):
     assert rp.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0

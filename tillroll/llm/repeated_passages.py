@@ -33,8 +33,8 @@ from tillroll.session import shuffle_partitions
 
 WIDTH = 5
 MIN_WORDS = 50
-FUNCTIONS = 3
-ENOUGH = 2  # hash functions that must agree: 90 % of passages at the limit, 97 % at 0.9, all exact ones
+FUNCTIONS = 5
+ENOUGH = 2  # hash functions that must agree: 99 % of passages at the limit, all exact ones
 BLOCK = 1 << 20  # shingles whose windows are found together
 MIN_SIMILARITY = 0.8
 GROUP_SHINGLES = 1_000_000  # of a group, in one block
