@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.llm import near_duplicates as nd
 
@@ -50,6 +51,25 @@ def test_components_match_all_pairs(spark, monkeypatch, chunk):
     assert got == brute_force(texts)
 
 
+def test_large_groups_without_links_stay_bounded(spark, monkeypatch):
+    monkeypatch.setattr(nd, "CHUNK_SHINGLES", 1000)
+    search, largest = nd._search, []
+
+    def counted(docs, targets):
+        place = targets.select(F.explode("places").alias("p")).select("p.*")
+        largest.append(place.groupBy(*[c for c in place.columns if c not in ("query", "target")]).count().agg(F.max("count")).first()[0])
+        return search(docs, targets)
+
+    monkeypatch.setattr(nd, "_search", counted)
+    rng = random.Random(7)
+    word = lambda: f"w{rng.randrange(3000)}"
+    template = [word() for _ in range(60)]
+    texts = {i: " ".join(template + [word() for _ in range(12)]) for i in range(150)}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in nd.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert got == brute_force(texts)
+    assert len(largest) == 2 and max(largest) <= 75
+
+
 def components(n, pairs):
     root = list(range(n))
     for a, b in pairs:

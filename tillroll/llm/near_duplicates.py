@@ -13,7 +13,8 @@ Work inside a group follows the links, not the pairs: sets that are already
 connected are not compared again, and a set in the largest component is never
 a query.  A group too large for one task is searched in chunks that share its
 smallest node; afterwards the sets outside its main component are searched
-against all its chunks.  No link between two components is lost.
+against all its chunks, in blocks, so a task holds one block and one chunk at
+most.  No link between two components is lost.
 
 How often a shingle occurs only decides the order of the rare ones; counts
 come from all texts, and the commonest ``MAX_COMMON`` are broadcast.
@@ -123,25 +124,32 @@ class _Links:
             self.found.append((a, int(b)))
 
 
-def linked_sets(sets: list[np.ndarray], queries: np.ndarray | None = None) -> list[tuple[int, int]]:
+def linked_sets(sets: list[np.ndarray], queries: np.ndarray | None = None, targets: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect all sets of the group which are connected by links.
 
     ``queries`` marks the sets that are to be searched; without it, all sets
-    outside the largest component are.
+    outside the largest component are.  ``targets`` marks those to search in.
     """
     n, links = len(sets), _Links(len(sets))
     sizes = np.array([len(s) for s in sets])
     if n == 2:
         both = len(np.intersect1d(*sets, assume_unique=True))
         return [(0, 1)] if 100 * both >= PERCENT * (sizes.sum() - both) else []
+    targets = np.ones(n, bool) if targets is None else targets
+    if not targets.any():
+        return []
     values = np.concatenate(sets)
-    order = np.argsort(values, kind="stable")
+    listed = np.repeat(targets, sizes)
+    order = np.flatnonzero(listed)
+    order = order[np.argsort(values[order], kind="stable")]
     owners = np.repeat(np.arange(n), sizes)[order]  # ascending inside every list
     ordered = values[order]
     starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
     ends = np.append(starts[1:], len(ordered))
-    lists = np.empty(len(values), np.int64)
+    lists = np.empty(len(values), np.int64)  # -1: in no target
     lists[order] = np.repeat(np.arange(len(starts)), ends - starts)
+    at = np.minimum(np.searchsorted(ordered[starts], values[~listed]), len(starts) - 1)
+    lists[~listed] = np.where(ordered[starts][at] == values[~listed], at, -1)
     own = np.concatenate([[0], np.cumsum(sizes)])
     waiting = np.ones(n, bool) if queries is None else queries.copy()
     while True:
@@ -153,8 +161,10 @@ def linked_sets(sets: list[np.ndarray], queries: np.ndarray | None = None) -> li
         q = int(np.argmax(open_sets))
         waiting[q] = False
         mine = lists[own[q] : own[q + 1]]
+        mine = mine[mine >= 0]
         length = ends[mine] - starts[mine]
-        mine, length = mine[length > 1], length[length > 1]
+        shared = length > int(targets[q])  # by others than the set itself
+        mine, length = mine[shared], length[shared]
         need = required_overlap(sizes[q])
         if len(mine) < need:
             continue
@@ -179,12 +189,14 @@ def linked_sets(sets: list[np.ndarray], queries: np.ndarray | None = None) -> li
 
 def _search(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """Links (a, b) between nodes; ``targets`` (doc_id, node, places) says where each set is searched."""
-    place = "struct<g:long,chunk:long,query:boolean>"
+    place = "struct<g:long,block:long,chunk:long,query:boolean,target:boolean>"
     targets = stored(targets)
     if targets.count() <= MAX_BROADCAST_SETS:
         targets = F.broadcast(targets)
     texts = docs.join(targets, "doc_id").select("node", "text", "places")
-    schema = pa.schema([("g", pa.int64()), ("chunk", pa.int64()), ("query", pa.bool_()), ("node", pa.int64()), ("shingles", pa.binary())])
+    schema = pa.schema(
+        [("g", pa.int64()), ("block", pa.int64()), ("chunk", pa.int64()), ("query", pa.bool_()), ("target", pa.bool_()), ("node", pa.int64()), ("shingles", pa.binary())]
+    )
     assert targets.schema["places"].dataType.simpleString() == f"array<{place.replace('long', 'bigint')}>"
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,31 +207,32 @@ def _search(docs: DataFrame, targets: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pylist([{"node": node, "shingles": values, **p} for p in places[i : i + 256]], schema)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, nodes, sets, marks = None, [], [], []
+        key, nodes, sets, marks, listed = None, [], [], [], []
 
         def found() -> pa.RecordBatch:
             queries = None if all(marks) else np.array(marks)
-            pairs = linked_sets(sets, queries) if len(sets) > 1 else []
+            pairs = linked_sets(sets, queries, np.array(listed)) if len(sets) > 1 else []
             return pa.record_batch({"a": pa.array([nodes[i] for i, _ in pairs], pa.int64()), "b": pa.array([nodes[j] for _, j in pairs], pa.int64())})
 
         for batch in batches:
-            for g, chunk, query, node, shingles in zip(*batch.columns):
-                if (here := (g.as_py(), chunk.as_py())) != key:
+            for g, block, chunk, query, target, node, shingles in zip(*batch.columns):
+                if (here := (g.as_py(), block.as_py(), chunk.as_py())) != key:
                     yield found()
-                    key, nodes, sets, marks = here, [], [], []
+                    key, nodes, sets, marks, listed = here, [], [], [], []
                 nodes.append(node.as_py())
                 sets.append(np.frombuffer(shingles.as_py(), np.uint64))
                 marks.append(query.as_py())
+                listed.append(target.as_py())
         yield found()
 
-    rows = texts.mapInArrow(spread, "g long, chunk long, query boolean, node long, shingles binary")
-    grouped = rows.repartition(shuffle_partitions(docs.sparkSession), "g", "chunk").sortWithinPartitions("g", "chunk", "node")
+    rows = texts.mapInArrow(spread, "g long, block long, chunk long, query boolean, target boolean, node long, shingles binary")
+    grouped = rows.repartition(shuffle_partitions(docs.sparkSession), "g", "block", "chunk").sortWithinPartitions("g", "block", "chunk", "node")
     return stored(grouped.mapInArrow(search, "a long, b long"))
 
 
 def _places(members: DataFrame) -> DataFrame:
     """Gather where each set goes; a set has no more groups than rare shingles."""
-    return members.groupBy("doc_id", "node").agg(F.collect_list(F.struct("g", "chunk", "query")).alias("places"))
+    return members.groupBy("doc_id", "node").agg(F.collect_list(F.struct("g", "block", "chunk", "query", "target")).alias("places"))
 
 
 def _group_members(described: DataFrame, common_shingles: DataFrame) -> DataFrame:
@@ -266,7 +279,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = members.join(sizes, "g").withColumn(
         "chunk", F.explode(F.when(F.col("node") == F.col("center"), everywhere).otherwise(F.array(own_chunk)))
     )
-    links = _search(source, _places(first.withColumn("query", F.lit(True))))
+    links = _search(source, _places(first.withColumns({"block": F.lit(0).cast("long"), "query": F.lit(True), "target": F.lit(True)})))
     roots = connected_components(links)
 
     # Groups in several chunks: sets outside the main component meet all chunks.
@@ -276,10 +289,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         counts = split.groupBy("g", "root").agg(F.count(F.lit(1)).alias("n_root"))
         main = counts.groupBy("g").agg(F.max(F.struct("n_root", "root")).alias("m")).select("g", F.col("m.root").alias("main"))
         marked = split.join(main, "g").withColumn("query", F.col("root") != F.col("main"))
-        open_groups = marked.filter("query").select("g").distinct()
-        second = marked.join(open_groups, "g", "left_semi").withColumn(
-            "chunk", F.explode(F.when(F.col("query"), everywhere).otherwise(F.array(own_chunk)))
-        )
+        blocks = marked.filter("query").groupBy("g").agg(F.ceil(F.sum("n") / CHUNK_SHINGLES).cast("long").alias("blocks"))
+        both = marked.join(blocks, "g")
+        all_blocks = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+        own_block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+        asked = both.filter("query").withColumns({"block": own_block, "target": F.lit(False)}).withColumn("chunk", F.explode(everywhere))
+        held = both.withColumns({"chunk": own_chunk, "query": F.lit(False), "target": F.lit(True)}).withColumn("block", F.explode(all_blocks))
+        second = asked.unionByName(held)
         if second.take(1):
             links = links.unionByName(_search(source, _places(second)))
             roots = connected_components(links)
