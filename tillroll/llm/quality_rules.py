@@ -5,7 +5,8 @@ five-word windows, word length and capital letters.  Quantile sketches of the
 measures are built per language and source and merged per language; a text is
 rejected when a measure lies far outside what its own group shows.  Groups
 with few texts use the fences of their language, small languages those of all
-texts.
+texts.  No fence is wider than that of the other sources in the language, so a
+bad source cannot set its own limit.
 
 Texts with under ``MIN_WORDS`` words or mostly repeated windows always fail.
 Null and empty texts have no words and fail.  Null languages and sources form
@@ -18,7 +19,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_WORDS = 10
@@ -26,6 +27,7 @@ MAX_REPEAT_PERCENT = 20
 MIN_GROUP = 500  # texts that a group needs for fences of its own
 MAX_BROADCAST_GROUPS = 20_000
 SKETCH_K = 400
+FOLDS = 16  # sources of a language are dealt to so many folds; a source is held against the other folds
 SYMBOLS = b"#*$%&|<>"
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks")
@@ -110,16 +112,28 @@ def fences(measured: DataFrame, lang: str = "lang", source: str = "source", coun
     def renamed(df: DataFrame, mark: str) -> DataFrame:
         return df.select(*([F.col("lang").alias(f"lang{mark}")] if "lang" in df.columns else []), *[F.col(c).alias(f"{c}{mark}") for c in ("n", *RATES)])
 
-    by_lang = merged(by_group, "lang")
-    joined = by_group.join(renamed(by_lang, "_l"), F.col("lang").eqNullSafe(F.col("lang_l"))).join(
-        F.broadcast(renamed(merged(by_lang), "_a")), F.lit(True)
+    by_group = by_group.withColumn("fold", F.row_number().over(Window.partitionBy("lang").orderBy("source")) % FOLDS)
+    by_fold = merged(by_group, "lang", "fold")
+    by_lang = merged(by_fold, "lang")
+    folds = by_fold.select(F.col("lang").alias("lang_f"), F.col("fold").alias("fold_f"))
+    outside = merged(
+        folds.join(by_fold, F.col("lang").eqNullSafe(F.col("lang_f")) & (F.col("fold") != F.col("fold_f"))).drop("lang", "fold"), "lang_f", "fold_f"
+    ).select("lang_f", "fold_f", *[F.col(c).alias(f"{c}_o") for c in ("n", *RATES)])
+    joined = (
+        by_group.join(renamed(by_lang, "_l"), F.col("lang").eqNullSafe(F.col("lang_l")))
+        .join(F.broadcast(renamed(merged(by_lang), "_a")), F.lit(True))
+        .join(outside, F.col("lang").eqNullSafe(F.col("lang_f")) & (F.col("fold") == F.col("fold_f")), "left")
     )
 
-    def fence(rate: str) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(rate)).when(F.col("n_l") >= MIN_GROUP, F.col(f"{rate}_l")).otherwise(F.col(f"{rate}_a"))
+    def upper(sketch: Column, rate: str) -> Column:
         mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
         return mid + F.greatest(F.lit(RATES[rate]), (high - mid) * SPREAD)
 
+    def fence(rate: str) -> Column:
+        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(rate)).when(F.col("n_l") >= MIN_GROUP, F.col(f"{rate}_l")).otherwise(F.col(f"{rate}_a"))
+        # Without enough texts of other sources there is nothing to hold the group against; least() skips the null.
+        return F.least(upper(sketch, rate), upper(F.when(F.col("n_o") >= MIN_GROUP, F.col(f"{rate}_o")), rate))
+
     return joined.select("lang", "source", F.struct(*[fence(r).alias(r) for r in RATES]).alias("fences"))
 
 
