@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tillroll.llm import (
     byte_bpe,
     exact_dedup,
+    fill_in_middle,
     near_duplicates,
     packing,
+    phrase_index,
     quality_classifier,
     quality_rules,
     repeated_passages,
@@ -127,3 +129,23 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every passage of 50 words or more that occurs in another document too."""
     return repeated_passages.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document repeat phrases of benchmark items, and which items these are."""
+    words = phrase_index.item_words(read_table(spark, tables_dir, "benchmark"))
+    index = phrase_index.build_index(read_table(spark, tables_dir, "documents"), words)
+    marked = phrase_index.mark_contaminated(index, phrase_index.phrase_matches(index, words), phrase_index.near_matches(index, words))
+    return marked.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "n_near",
+    )
+
+
+def middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every text as a fill-in-the-middle example, and the text restored from it, as digests."""
+    docs = fill_in_middle.add_fill_in_middle(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id", F.col("fim.n_units").alias("n"), "fim.form", "fim.prefix_chars", "fim.middle_chars", F.sha2("fim.output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("fim.output"), F.col("fim.form")), 256).alias("restored_sha256"),
+    )
