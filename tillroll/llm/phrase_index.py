@@ -85,7 +85,7 @@ def phrase_matches(index: DataFrame, words: DataFrame, window: int = WINDOW) ->
     wanted = wanted.select("doc", (F.col("item_at") + F.col("shift")).alias("at"), "term", "item", "item_id", "item_at", "shift", "size")
     found = postings.join(wanted.hint("shuffle_hash"), ["doc", "at", "term"])
     ahead = Window.partitionBy("doc", "item", "shift").orderBy("item_at").rangeBetween(0, window - 1)
-    return found.withColumn("n", F.count(F.lit(1)).over(ahead)).filter("n = size").select("doc", "item", "item_id", "at", "size")
+    return stored(found.withColumn("n", F.count(F.lit(1)).over(ahead)).filter("n = size").select("doc", "item", "item_id", "at", "size"))
 
 
 def near_matches(index: DataFrame, words: DataFrame, n_words: int = NEAR_WORDS, span: int = NEAR_SPAN) -> DataFrame:
