@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one stage after the other.
 
 Each stage takes all documents that its predecessor kept and writes what it
-keeps; the next stage reads that table.
+keeps; the next stage reads that table.  ``documents`` needs doc_id, text, lang
+and source; other columns, whatever their names, stay as they are until packing.
 """
 
 from __future__ import annotations
@@ -19,10 +20,9 @@ from tillroll.sources.tables import read_table
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the fixed or the adaptive quality rules."""
-    counts = quality_rules.text_counts(F.col("text"))
-    limits = stored(quality_rules.fences(docs.select("lang", "source", counts.alias("counts"))))
-    judged = quality_rules.judge(docs.withColumn("_counts", counts), limits, counts="_counts", out="_kept")
-    return judged.filter("_kept").select(*docs.columns)
+    measured = stored(docs.select(F.struct("*").alias("doc"), quality_rules.text_counts(F.col("text")).alias("counts")))
+    limits = stored(quality_rules.fences(measured, "doc.lang", "doc.source"))
+    return quality_rules.judge(measured, limits, "doc.lang", "doc.source").filter("kept").select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,10 +37,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace every secret in the texts by a mask; no document goes."""
-    masked = secret_scan.masked(F.col("text"), F.col("_secrets")["all"])
-    clean = secret_scan.with_secrets(docs, out="_secrets").withColumn("text", masked)
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Replace every secret in the texts by a mask and count ``n_chars`` anew; no document goes."""
+    found = secret_scan.with_secrets(docs.select(F.struct("*").alias("doc")), "doc.text")
+    masked = found.select("doc", secret_scan.masked(F.col("doc.text"), F.col("secrets.all")).alias("clean"))
+    new = {"text": F.col("clean"), "n_chars": F.length("clean")}
+    return masked.select(*[new.get(f.name, F.col(f"doc.`{f.name}`")).cast(f.dataType).alias(f.name) for f in docs.schema])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 Every text is measured once: words, symbols, repeated lines, repeated
 five-word windows, word length and capital letters.  Quantile sketches of the
 measures are built per language and source and merged per language; a text is
-rejected when a measure lies far outside what its own group shows.  Groups
-with few texts use the fences of their language, small languages those of all
-texts.  No fence is wider than that of the other sources in the language, so a
-bad source cannot set its own limit.
+rejected when a measure lies far outside what its own group shows.  The fences
+of a group are averages of its own and those of its language, and these of
+their own and those of all texts; ``PRIOR`` texts weigh as much as the wider
+fence, so a verdict never turns on one text more in a group.  No fence is wider
+than that of the other sources, so a bad source cannot set its own limit.
 
 Texts with under ``MIN_WORDS`` words or mostly repeated windows always fail.
 Null and empty texts have no words and fail.  Null languages and sources form
@@ -22,9 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.storage import stored
+
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-MIN_GROUP = 500  # texts that a group needs for fences of its own
+PRIOR = 500  # texts of a group that weigh as much as the wider fence
 MAX_BROADCAST_GROUPS = 20_000
 SKETCH_K = 400
 FOLDS = 16  # sources of a language are dealt to so many folds; a source is held against the other folds
@@ -105,38 +108,51 @@ def fences(measured: DataFrame, lang: str = "lang", source: str = "source", coun
     by_group = rated.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(r, SKETCH_K).alias(r) for r in RATES]
     )
+    # Only the names are numbered in one task per language, not the sketches.
+    folds = by_group.select("lang", "source").withColumn("fold", F.row_number().over(Window.partitionBy("lang").orderBy("source")) % FOLDS)
+    by_group = stored(_same(by_group, folds, "lang", "source"))
 
     def merged(df: DataFrame, *keys: str) -> DataFrame:
         return df.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(r).alias(r) for r in RATES])
 
-    def renamed(df: DataFrame, mark: str) -> DataFrame:
-        return df.select(*([F.col("lang").alias(f"lang{mark}")] if "lang" in df.columns else []), *[F.col(c).alias(f"{c}{mark}") for c in ("n", *RATES)])
-
-    by_group = by_group.withColumn("fold", F.row_number().over(Window.partitionBy("lang").orderBy("source")) % FOLDS)
-    by_fold = merged(by_group, "lang", "fold")
-    by_lang = merged(by_fold, "lang")
-    folds = by_fold.select(F.col("lang").alias("lang_f"), F.col("fold").alias("fold_f"))
-    outside = merged(
-        folds.join(by_fold, F.col("lang").eqNullSafe(F.col("lang_f")) & (F.col("fold") != F.col("fold_f"))).drop("lang", "fold"), "lang_f", "fold_f"
-    ).select("lang_f", "fold_f", *[F.col(c).alias(f"{c}_o") for c in ("n", *RATES)])
-    joined = (
-        by_group.join(renamed(by_lang, "_l"), F.col("lang").eqNullSafe(F.col("lang_l")))
-        .join(F.broadcast(renamed(merged(by_lang), "_a")), F.lit(True))
-        .join(outside, F.col("lang").eqNullSafe(F.col("lang_f")) & (F.col("fold") == F.col("fold_f")), "left")
-    )
-
-    def upper(sketch: Column, rate: str) -> Column:
-        mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return mid + F.greatest(F.lit(RATES[rate]), (high - mid) * SPREAD)
+    def upper(df: DataFrame, mark: str, *keys: str) -> DataFrame:
+        """The fence of every rate and the number of texts behind it."""
+        fences = []
+        for rate, least in RATES.items():
+            mid, high = (F.kll_sketch_get_quantile_double(rate, F.lit(q)) for q in (0.5, 0.75))
+            fences.append((mid + F.greatest(F.lit(least), (high - mid) * SPREAD)).alias(rate + mark))
+        return df.select(*keys, F.col("n").alias("n" + mark), *fences)
+
+    by_fold = stored(merged(by_group, "lang", "fold"))
+    others = by_fold.select(F.col("lang").alias("other_lang"), F.col("fold").alias("other"), *[F.col(c) for c in ("n", *RATES)])
+    apart = by_fold.select("lang", "fold").join(others, F.col("lang").eqNullSafe(F.col("other_lang")) & (F.col("fold") != F.col("other")))
+    anywhere = by_fold.select("fold").distinct().join(merged(by_fold, "fold").withColumnRenamed("fold", "other"), F.col("fold") != F.col("other"))
+    joined = _same(upper(by_group, "", "lang", "source", "fold"), upper(merged(by_fold, "lang"), "_lang", "lang"), "lang")
+    joined = joined.join(F.broadcast(upper(merged(by_fold), "_all")), F.lit(True))
+    joined = _same(joined, upper(merged(apart, "lang", "fold"), "_apart", "lang", "fold"), "lang", "fold", how="left")
+    joined = joined.join(upper(merged(anywhere, "fold"), "_anywhere", "fold"), "fold", "left")
+
+    def blend(rate: str, mark: str, wider: Column) -> Column:
+        n = F.col("n" + mark)
+        return F.coalesce((n * F.col(rate + mark) + PRIOR * F.coalesce(wider, F.col(rate + mark))) / (n + PRIOR), wider)
 
     def fence(rate: str) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(rate)).when(F.col("n_l") >= MIN_GROUP, F.col(f"{rate}_l")).otherwise(F.col(f"{rate}_a"))
-        # Without enough texts of other sources there is nothing to hold the group against; least() skips the null.
-        return F.least(upper(sketch, rate), upper(F.when(F.col("n_o") >= MIN_GROUP, F.col(f"{rate}_o")), rate))
+        own = blend(rate, "", blend(rate, "_lang", F.col(rate + "_all")))
+        # Without any other source there is nothing to hold the group against; least() skips the null.
+        return F.least(own, blend(rate, "_apart", F.col(rate + "_anywhere")))
 
     return joined.select("lang", "source", F.struct(*[fence(r).alias(r) for r in RATES]).alias("fences"))
 
 
+def _same(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join on equal keys, where null equals null."""
+    right = right.select(*[F.col(c).alias(f"_{c}" if c in keys else c) for c in right.columns])
+    on = F.lit(True)
+    for k in keys:
+        on = on & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return left.join(right, on, how).drop(*[f"_{k}" for k in keys])
+
+
 def judge(measured: DataFrame, limits: DataFrame, lang: str = "lang", source: str = "source", counts: str = "counts", out: str = "kept") -> DataFrame:
     """Add ``out``: whether a text passes the fixed rules and the fences of its group."""
     small = limits.select(F.col("lang").alias("_fence_lang"), F.col("source").alias("_fence_source"), F.col("fences").alias("_fences"))

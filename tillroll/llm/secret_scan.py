@@ -11,6 +11,7 @@ on the allow-list and those inside a known form add nothing; one that reaches
 beyond a known form is listed beside it.
 
 Offsets are code points, ends exclusive.  Null and empty texts have no spans.
+Columns named like the result or ``_secret_base`` and ``_secret_random`` are replaced.
 """
 
 from __future__ import annotations
@@ -50,11 +51,11 @@ WORD_PAIRS = (
     "eu do ht ke hr da ah ig ff"
 ).split()
 MAX_WORD_PAIRS = 8  # of the 19 in a window
-#: Ids and placeholders that look random but protect nothing.
+#: Ids and placeholders that look random but protect nothing.  They are taken out of a candidate; what is left is judged.
 ALLOWED = (
-    "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
-    "(?i)example|sample|dummy|placeholder|changeme",
-    "^[0-9]{1,4}([-_/][0-9]{1,4})+$",
+    "(?<![0-9A-Za-z])[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}(?![0-9A-Za-z])",
+    "(?<![0-9A-Za-z+])[0-9A-Za-z+]*(?i:example|sample|dummy|placeholder|changeme)[0-9A-Za-z+]*",
+    "(?<![0-9A-Za-z])[0-9]{1,4}([-_/][0-9]{1,4})+(?![0-9A-Za-z])",
 )
 MASK = "[SECRET]"
 
@@ -119,16 +120,13 @@ def window_entropy(run: Column, skip_words: bool = False) -> Column:
 
 
 def _random(run: Column) -> Column:
+    run = F.regexp_replace(run, "|".join(ALLOWED), "")
     limit, wordy = F.lit(None).cast("double"), F.lit(None).cast("boolean")
     for pattern, (bits, words) in ENTROPY_LIMITS.items():
         limit = F.coalesce(limit, F.when(run.rlike(pattern), F.lit(bits)))
         wordy = F.coalesce(wordy, F.when(run.rlike(pattern), F.lit(words)))
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | run.rlike(pattern)
     plain = F.when(wordy, F.when(run.rlike("[0-9]"), F.lit(SURE_BITS))).otherwise(limit)
-    random = F.coalesce(window_entropy(run) >= plain, F.lit(False)) | (wordy & (window_entropy(run, skip_words=True) >= limit))
-    return ~allowed & random
+    return F.coalesce(window_entropy(run) >= plain, F.lit(False)) | (wordy & (window_entropy(run, skip_words=True) >= limit))
 
 
 def with_secrets(docs: DataFrame, text_col: str = "text", out: str = "secrets") -> DataFrame:
