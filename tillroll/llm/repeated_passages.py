@@ -20,7 +20,7 @@ never matches itself; repeated rows of one id count as one document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,9 @@ MIN_SIMILARITY = 0.8
 GROUP_SHINGLES = 1_000_000  # of a group, in one block
 #: Shingles that must match for each one that does not, at the ends of a stretch; the wider stretch is tried first.
 _BALANCES = (2, 4)
+DENSE = (8, 6)  # the same for a stretch and its other side, where both together just reach the similarity
+#: Sum of the reciprocal densities of both sides.  A similarity of 0.8 is 2.25; lengths that differ are allowed for.
+MOST_APART = 2.3
 
 _PASSAGE = "doc_id long, start_word long, n_words long, match_doc_id long, match_start_word long, match_n_words long, similarity double"
 
@@ -208,32 +211,51 @@ def _agreements(per_doc: DataFrame, found: DataFrame, shortest: int) -> DataFram
     )
 
 
+def _within(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which ``values`` occur in ``others``; much faster than isin() for short arrays."""
+    if not len(others):
+        return np.zeros(len(values), bool)
+    others = np.sort(others)
+    return others[np.minimum(np.searchsorted(others, values), len(others) - 1)] == values
+
+
+def _density(hit: np.ndarray, shortest: int) -> float:
+    """The greatest share of matching shingles in a passage of the shortest length."""
+    total = np.append(0, np.cumsum(hit))
+    return float((total[shortest:] - total[:-shortest]).max()) / shortest if len(hit) >= shortest else 0.0
+
+
 def partners_in_group(stretches: list[np.ndarray], queries: np.ndarray, targets: np.ndarray, docs: np.ndarray, shortest: int) -> list[tuple[int, int]]:
     """(query, target) pairs that share passages, as few as explain all that a query shares with any target."""
-    owners = np.repeat(np.flatnonzero(targets), [len(distinct(stretches[i])) for i in np.flatnonzero(targets)])
-    values = np.concatenate([distinct(stretches[i]) for i in np.flatnonzero(targets)] or [np.empty(0, np.uint64)])
+    of = np.flatnonzero(targets)
+    held = [distinct(stretches[i]) for i in of]
+    owners, values = np.repeat(np.arange(len(of)), [len(h) for h in held]), np.concatenate([*held, np.empty(0, np.uint64)])
     order = np.argsort(values, kind="stable")
     values, owners = values[order], owners[order]
     least, out = -(-shortest * 4 // 5), []  # shingles that a passage has in common at least
     for q in np.flatnonzero(queries):
-        left, ruled_out = np.ones(len(stretches[q]), bool), docs == docs[q]
-        while left.sum() >= least:
-            mine = distinct(stretches[q][left])
-            lo, hi = np.searchsorted(values, mine), np.searchsorted(values, mine, side="right")
-            size = hi - lo
-            shared = np.bincount(owners[np.arange(size.sum()) + np.repeat(lo - np.cumsum(size) + size, size)], minlength=len(stretches))
-            shared[ruled_out] = 0
-            new = False
-            for t in np.argsort(-shared, kind="stable")[: (shared >= least).sum()]:
-                ruled_out[t] = True
-                for a, b, *_ in shared_passages(stretches[q], stretches[t], shortest):
-                    new |= bool(left[a:b].any())
-                    left[a:b] = False
-                if new:
-                    out.append((int(q), int(t)))
-                    break
-            if not new:
+        own = stretches[q]
+        left, open_targets = np.ones(len(own), bool), docs[of] != docs[q]
+        lo, hi = np.searchsorted(values, own), np.searchsorted(values, own, side="right")
+        size = hi - lo
+        place, owner = np.repeat(np.arange(len(own)), size), owners[np.arange(size.sum()) + np.repeat(lo - np.cumsum(size) + size, size)]
+        while len(of):
+            shared = np.bincount(owner[left[place]], minlength=len(of)) * open_targets
+            t = int(shared.argmax())
+            if shared[t] < least:
                 break
+            open_targets[t] = False
+            hit = np.zeros(len(own), bool)
+            hit[place[owner == t]] = True
+            mine, other = _density(hit & left, shortest), stretches[of[t]]
+            if not mine or 1 / mine + 1 / max(_density(_within(other, own), shortest), 0.01) > MOST_APART:
+                continue
+            new = False
+            for a, b, *_ in shared_passages(own, other, shortest):
+                new |= bool(left[a:b].any())
+                left[a:b] = False
+            if new:
+                out.append((int(q), int(of[t])))
     return out
 
 
@@ -304,6 +326,14 @@ def _best_span(hit: np.ndarray, balance: int) -> tuple[int, int]:
     return int(total[: end + 1].argmin()) if end else 0, end
 
 
+def _longest_span(hit: np.ndarray, balance: int) -> tuple[int, int]:
+    """The longest stretch with at least ``balance`` matching shingles for each other one."""
+    total = np.concatenate([[0], np.cumsum(np.where(hit, 1, -balance))])
+    start = np.searchsorted(-np.minimum.accumulate(total), -total)  # the first place that is no higher
+    end = int((np.arange(len(total)) - start).argmax())
+    return int(start[end]), end
+
+
 def _halves(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
     """The parts of ``own`` before and after its widest break: unmatched shingles, or a jump in ``other``."""
     order = np.argsort(other, kind="stable")
@@ -327,14 +357,20 @@ def shared_passages(own: np.ndarray, other: np.ndarray, shortest: int) -> list[t
     stretch that is not similar as a whole is halved at its widest break until
     its parts are similar or too short.
     """
-    out, hit = [], np.isin(own, other)
+    out, hit = [], _within(own, other)
 
-    def similar(a: int, b: int, balance: int) -> bool:
-        c, d = _best_span(np.isin(other, own[a:b]), balance)
+    def similar(a: int, b: int, balance: int, span: Callable[[np.ndarray, int], tuple[int, int]] = _best_span) -> bool:
+        if _density(hit[a:b], shortest) < 0.75:
+            return False
+        theirs = _within(other, own[a:b])
+        c, d = span(theirs, balance)
+        matching = np.flatnonzero(theirs[c:d])
         if min(b - a, d - c) < shortest:
             return False
+        c = min(c + int(matching[0]), len(other) - shortest)
+        d = max(c + int(matching[-1] - matching[0]) + 1, c + shortest)
         mine, theirs = distinct(own[a:b]), distinct(other[c:d])
-        both = len(np.intersect1d(mine, theirs, assume_unique=True))
+        both = int(_within(mine, theirs).sum())
         similarity = both / (len(mine) + len(theirs) - both)
         if similarity >= MIN_SIMILARITY:
             out.append((a, b, c, d, similarity))
@@ -346,6 +382,11 @@ def shared_passages(own: np.ndarray, other: np.ndarray, shortest: int) -> list[t
             if similar(a, b, balance):
                 break
         else:
+            # Texts that differ everywhere can still be close enough over one passage.
+            dense = _longest_span(hit, DENSE[0])
+            if dense[1] - dense[0] >= shortest and similar(*dense, DENSE[1], _longest_span):
+                hit[dense[0] : dense[1]] = False
+                continue
             parts = [(a, b)] if b - a >= shortest else []
             while parts:
                 first, end = parts.pop()
