@@ -1,12 +1,14 @@
 """Large, degenerate and malformed inputs: ranks, rules, dates, few classes, few points, empty streams."""
 
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from tillroll.operators import density, reduction
 from tillroll.operators.ranking import ordinal_rank
 from tillroll.operators.rules import _splits
+from tillroll.plans import mine
 from tillroll.schemas import EXPORT_ROWS, INVOICE_LINES
 from tillroll.sources.sheets import parse_exports
 from tillroll.streaming.lines import daily_revenue
@@ -55,3 +57,25 @@ def test_stream_without_eligible_lines(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.createDataFrame([], INVOICE_LINES).write.parquet(f"{root}/in")
     assert daily_revenue(spark, f"{root}/in", f"{root}/state", f"{root}/ckpt").count() == 0
+
+
+def test_export_codes_lose_outer_white_space(spark):
+    # A made-up row typed with stray blanks; description and country stay as typed.
+    rows = [("f", 2, " 100 ", "A1\t", " MUG ", "1", "45262", "1.0", " 7 ", "France ")]
+    line = parse_exports(spark.createDataFrame(rows, EXPORT_ROWS))[0].first()
+    assert (line.invoice_no, line.stock_code, line.description, line.customer_id, line.country) == ("100", "A1", " MUG ", 7, "France ")
+
+
+def test_no_rule_table_without_rules(spark, tmp_path):
+    at = datetime(2024, 1, 1)
+    line = lambda i, item: (str(i), item, item, 1, at, 1.0, i, "France", at, "f")
+    many = [line(i, item) for i in range(40) for item in (("A", "B") if i < 10 else (f"C {i}", f"D {i}"))]
+    for name, rows in (("one", [line(0, "ALONE")]), ("many", many)):
+        spark.createDataFrame(rows, INVOICE_LINES).write.parquet(str(tmp_path / name / "invoice_lines.parquet"))
+    out = tmp_path / "out"
+    assert mine.mine_global_rules(spark, str(tmp_path / "one"), str(out)).count() == 0
+    assert not (out / "rules_global").exists()
+    assert mine.mine_global_rules(spark, str(tmp_path / "many"), str(out)).count() > 0
+    # What an earlier run found does not stay beside a run without rules.
+    assert mine.mine_global_rules(spark, str(tmp_path / "one"), str(out)).count() == 0
+    assert spark.read.parquet(str(out / "rules_global")).count() == 0

@@ -37,3 +37,14 @@ def minmax(col: Column | str, lo: Column, hi: Column, constant: Column | float =
 
 def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
+
+
+def millionths(col: Column | str) -> Column:
+    """An amount as a whole number of millionths, whose sums do not depend on the order of the rows."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.rint(c * 1e6).cast("long")
+
+
+def exact_sum(col: Column | str) -> Column:
+    """Aggregate: the sum of amounts, added up in millionths."""
+    return F.sum(millionths(col)) / 1e6

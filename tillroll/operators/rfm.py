@@ -2,7 +2,7 @@
 
 Per customer: recency is the number of whole days from the last purchase to
 the snapshot (latest timestamp + 1 day), frequency the distinct invoices and
-monetary the summed line totals.  The recency score bins by interpolated
+monetary the exactly summed line totals, so that equal spends tie.  The recency score bins by interpolated
 quartile edges (reversed, so recent buyers score 4); frequency and monetary
 scores bin by rank, ties broken by customer id.
 """
@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.numeric import exact_sum
 from tillroll.operators.ranking import quantile_bucket, rank_bucket
 from tillroll.schemas import SEGMENT_CUTS, SEGMENTS
 from tillroll.session import materialize, one_row
@@ -48,7 +49,7 @@ def rfm_metrics(clean: DataFrame) -> DataFrame:
         clean.groupBy("customer_id").agg(
             F.max("invoice_ts").alias("last_ts"),
             F.count_distinct("invoice_no").alias("frequency"),
-            F.sum("line_total").alias("monetary"),
+            exact_sum("line_total").alias("monetary"),
         )
     )
     latest = one_row(per_customer.select(F.max("last_ts").cast("string").alias("t")))["t"]

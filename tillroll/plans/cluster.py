@@ -147,6 +147,14 @@ def dbscan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dbscan(reduced_table(spark, tables_dir))
 
 
+def dbscan_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, core customers, noise and links per cell of the principal-component plane."""
+    reduced = reduced_table(spark, tables_dir)
+    eps = dn.knee_eps(materialize(_k_distance(reduced))).first()["eps"]
+    cells = dn.density_cells(reduced, PLANE, eps, MIN_SAMPLES)
+    return cells.withColumnsRenamed({f"cell_{PLANE[0]}": "cell_x", f"cell_{PLANE[1]}": "cell_y"})
+
+
 def label_summary(labelled: DataFrame, label: str) -> dict:
     """Clusters (noise -1 excluded), noise, its share, and indices over non-noise points."""
     counts = labelled.groupBy(label).count().collect()

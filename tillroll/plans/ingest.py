@@ -48,7 +48,7 @@ parsed AS (
         END AS ts
     FROM t
 )
-SELECT file_name, row_num, invoice_no, stock_code,
+SELECT file_name, row_num, ti AS invoice_no, {_trim("stock_code")} AS stock_code,
        CASE WHEN coalesce({_trim("description")}, '') = '' THEN NULL ELSE description END AS description,
        q AS quantity, ts AS invoice_ts, p AS unit_price,
        CASE WHEN regexp_matches(tc, '^[0-9]+(\\.0+)?$')

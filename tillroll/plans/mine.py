@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import baskets as bk
+from tillroll.operators import recommend
 from tillroll.operators import rules as rl
 from tillroll.plans.cluster import final_table
 from tillroll.plans.inputs import clean_lines, customers, segment_actions, segment_params
 from tillroll.plans.sql_common import RFM_CTE, with_ctes
 from tillroll.session import materialize, warehouse_dir
-from tillroll.sources.tables import write_table
+from tillroll.sources.tables import write_found, write_table
 
 GLOBAL_MIN_SUPPORT = 0.02
 GLOBAL_MIN_LIFT = 1.5
@@ -85,9 +86,15 @@ def global_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mine_global_rules(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the global rule table (itemsets as arrays); without rules it is empty, whatever an earlier run found."""
+    """Write the global rule table (itemsets as arrays); nothing is written when there is no rule."""
     root = out_dir or warehouse_dir(spark)
-    return write_table(global_rules(spark, tables_dir), f"{root}/rules_global").select(*rl.RULE_COLUMNS)
+    return write_found(global_rules(spark, tables_dir), f"{root}/rules_global").select(*rl.RULE_COLUMNS)
+
+
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The products that each customer has not bought yet and the global rules suggest."""
+    owned = materialize(recommend.purchases(clean_lines(spark, tables_dir)))
+    return recommend.suggest_products(owned, global_rules(spark, tables_dir))
 
 
 def segment_mining(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[dict]]:
@@ -398,3 +405,18 @@ counts AS (SELECT item, CAST(count(*) AS BIGINT) AS rules FROM items GROUP BY it
 SELECT CAST(row_number() OVER (ORDER BY rules DESC, item) AS BIGINT) AS rank, item, rules FROM counts
 """,
 )
+
+# Every rule is held against every customer here; the job itself never does that.
+RECOMMEND_PRODUCTS_SQL = with_ctes(
+    GLOBAL_RULES_CTE,
+    """
+, owned AS (SELECT customer_id, list(DISTINCT item) AS items FROM named GROUP BY customer_id),
+offered AS (
+    SELECT o.customer_id, o.items, unnest(r.consequent) AS item, r.lift, r.confidence
+    FROM owned o JOIN rules r ON list_has_all(o.items, r.antecedent)
+)
+SELECT customer_id, item, count(*) AS rules, max(lift) AS lift, max(confidence) AS confidence
+FROM offered WHERE NOT list_contains(items, item)
+GROUP BY customer_id, item
+""",
+)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import segments, stats
-from tillroll.plans.inputs import customers
-from tillroll.plans.sql_common import RFM_CTE, round_even, with_ctes
+from tillroll.operators import migration, segments, stats
+from tillroll.plans.inputs import clean_lines, customers
+from tillroll.plans.sql_common import CLEAN_LINES_CTE, RFM_CTE, round_even, with_ctes
 from tillroll.session import warehouse_dir
 from tillroll.sources.tables import write_table
 
@@ -24,6 +24,11 @@ def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.segment_summary(customers(spark, tables_dir))
 
 
+def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, how many customers moved from one segment to another."""
+    return migration.segment_migration(clean_lines(spark, tables_dir))
+
+
 def segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.segment_counts(customers(spark, tables_dir))
 
@@ -163,3 +168,40 @@ FROM long l JOIN q USING (segment, metric)
 GROUP BY q.segment, q.metric, q1, median, q3
 """,
 )
+
+SEGMENT_MIGRATION_SQL = with_ctes(
+    CLEAN_LINES_CTE,
+    """
+, months AS (SELECT date_trunc('month', invoice_ts) AS m, max(invoice_ts) + INTERVAL 1 DAY AS snap FROM clean GROUP BY 1),
+metrics AS (
+    SELECT m, customer_id, floor((epoch_us(any_value(snap)) - epoch_us(max(invoice_ts))) / 86400000000.0) AS recency,
+           count(DISTINCT invoice_no) AS frequency, sum(CAST(round(line_total * 1e6) AS BIGINT)) AS spent
+    FROM months JOIN clean ON invoice_ts < m + INTERVAL 1 MONTH GROUP BY m, customer_id
+),
+edges AS (SELECT m, quantile_cont(recency, [0.25, 0.5, 0.75]) AS e, count(*) AS n FROM metrics GROUP BY m),
+ranked AS (
+    SELECT metrics.*, n, 4 - CAST(e[1] < recency AS INT) - CAST(e[2] < recency AS INT) - CAST(e[3] < recency AS INT) AS r,
+           row_number() OVER (PARTITION BY m ORDER BY frequency, customer_id) AS f_rank,
+           row_number() OVER (PARTITION BY m ORDER BY spent, customer_id) AS m_rank
+    FROM metrics JOIN edges USING (m)
+),
+scored AS (
+    SELECT m, customer_id, r + CASE WHEN n = 1 THEN 2 ELSE greatest(1, ceil(4 * (f_rank - 1) / CAST(n - 1 AS DOUBLE)))
+                                                + greatest(1, ceil(4 * (m_rank - 1) / CAST(n - 1 AS DOUBLE))) END AS score
+    FROM ranked
+),
+named AS (
+    SELECT m, customer_id, CASE WHEN score >= 10 THEN 'Champions' WHEN score >= 7 THEN 'Loyal Customers'
+                                WHEN score >= 5 THEN 'At Risk' ELSE 'Lost Customers' END AS segment
+    FROM scored
+),
+moves AS (
+    SELECT strftime(m, '%Y-%m') AS month, segment AS to_segment,
+           coalesce(lag(segment) OVER (PARTITION BY customer_id ORDER BY m), 'New') AS from_segment
+    FROM named
+)
+SELECT month, from_segment, to_segment, count(*) AS customers,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY month, from_segment) AS share
+FROM moves GROUP BY month, from_segment, to_segment
+""",
+)

@@ -43,7 +43,7 @@ metrics AS (
     SELECT customer_id,
            CAST(floor((epoch_us((SELECT s FROM snap)) - epoch_us(max(invoice_ts))) / 86400000000.0) AS BIGINT) AS recency,
            CAST(count(DISTINCT invoice_no) AS BIGINT) AS frequency,
-           sum(line_total) AS monetary
+           sum(CAST(round(line_total * 1e6) AS BIGINT)) / 1e6 AS monetary
     FROM clean GROUP BY customer_id
 ),
 redges AS (SELECT quantile_cont(CAST(recency AS DOUBLE), [0.25, 0.5, 0.75]) AS e FROM metrics),

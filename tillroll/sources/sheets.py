@@ -105,8 +105,8 @@ def parse_exports(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     typed = tagged.filter(F.col("reason").isNull()).select(
         "file_name",
         "row_num",
-        "invoice_no",
-        "stock_code",
+        _trimmed("invoice_no").alias("invoice_no"),
+        _trimmed("stock_code").alias("stock_code"),
         _text_or_null("description").alias("description"),
         F.col("_quantity").alias("quantity"),
         F.col("_invoice_ts").alias("invoice_ts"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schemas import TABLE_SCHEMAS
@@ -36,3 +37,13 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_found(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a table only if it has rows; otherwise a table of an earlier run is emptied, and a new one is not begun."""
+    if not df.take(1):
+        try:
+            df.sparkSession.read.schema(df.schema).parquet(path)
+        except AnalysisException:  # no such table yet
+            return df
+    return write_table(df, path, partition_by)
