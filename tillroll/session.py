@@ -8,6 +8,8 @@ jobs write tables.  Both go under the shared folder the cluster names in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "tillroll.warehouse.dir"
@@ -42,6 +44,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_rounds(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once as a table in the checkpoint folder, for loops of many rounds.
+
+    Unlike a checkpoint, the table does not carry the constraints that Spark
+    derived from its plan; these pile up over rounds until planning takes minutes.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/round-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size range partitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
