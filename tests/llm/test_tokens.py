@@ -78,6 +78,15 @@ def test_word_tokens_on_random_texts(word_pair, text):
     assert np.frombuffer(own.encode(text), "<u4").tolist() == other.encode(text, add_special_tokens=False).ids
 
 
+def test_full_caches_start_anew(codecs, word_pair, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "CACHE_BYTES", 500)
+    monkeypatch.setattr(word_tokens, "CACHE_BYTES", 500)
+    own, other = word_pair
+    for text in ["one two three four", "y" * 600, "one two", *ODD]:
+        same_ids(codecs, text)
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == other.encode(text, add_special_tokens=False).ids
+
+
 def test_columns(spark, ranks):
     model = byte_bpe.model_from_ranks(ranks)
     df = spark.createDataFrame([(1, None, "x"), (2, "", "y"), (3, "a b  c", "z")], "doc_id long, text string, ids string")

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 BYTE_BASE = 0x100  # byte b is written as the character U+0100 + b
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000  # per Python worker; the cache starts anew beyond it
+CACHE_BYTES = 80_000_000  # of remembered words, per Python worker; the cache starts anew beyond it
+ENTRY_BYTES = 190  # what a remembered word takes besides its letters and ids
 
 _TO_CHARS = {b: chr(BYTE_BASE + b) for b in range(256)}
 
@@ -85,9 +86,14 @@ class ByteBpe:
         self._spaces = pattern == SPLIT_PATTERN
         self._pretokens: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
+        self._held = 0  # bytes
         last = self._sp.get_piece_size() - 1
         self._bytes = [bytes(ord(c) - BYTE_BASE for c in self._sp.id_to_piece(i)) for i in range(last)]
 
+    def _remember(self, known: dict[str, bytes], word: str, ids: bytes) -> None:
+        known[word] = ids
+        self._held += len(word) + len(ids) + ENTRY_BYTES
+
     def _encode_pretokens(self, text: str) -> bytes:
         out = []
         for token in self._split(text):
@@ -95,7 +101,7 @@ class ByteBpe:
             if ids is None:
                 mapped = token.encode().decode("latin-1").translate(_TO_CHARS)
                 ids = np.asarray(self._sp.encode(mapped), "<u4").tobytes()
-                self._pretokens[token] = ids
+                self._remember(self._pretokens, token, ids)
             out.append(ids)
         return b"".join(out)
 
@@ -105,15 +111,16 @@ class ByteBpe:
         Under the standard pattern a single space always opens a pre-token,
         so words between single spaces are encoded once and remembered.
         """
-        if len(self._words) + len(self._pretokens) > CACHED_WORDS:
+        if self._held > CACHE_BYTES:
             self._words.clear()
             self._pretokens.clear()
+            self._held = 0
         if not self._spaces or self._long_gap(text):
             return self._encode_pretokens(text)
         first, *rest = text.split(" ")
         known = self._words
         for word in set(rest).difference(known):
-            known[word] = self._encode_pretokens(" " + word)
+            self._remember(known, word, self._encode_pretokens(" " + word))
         return self._encode_pretokens(first) + b"".join(map(known.__getitem__, rest))
 
     def decode(self, ids: bytes) -> bytes:

@@ -6,7 +6,8 @@ Latent semantic vectors of these terms are fitted on a bounded, balanced
 sample of labelled texts (``MAX_PER_LABEL`` of each label, chosen by hashed
 id).  That sample is all that is broadcast; every text is then compared
 exactly with every sampled one, in blocks, and its ``NEIGHBOURS`` nearest vote
-with their similarity as weight.
+with their similarity as weight.  All that are as similar as the last of these
+vote too.
 
 Null and empty texts score 0.  Without labelled texts every other text scores
 0.5.  Only the text enters a score.
@@ -27,6 +28,7 @@ LATENT = 64
 NEIGHBOURS = 15
 MAX_PER_LABEL = 2500
 BLOCK = 512  # texts compared at a time
+TIE = 1e-5  # similarities that differ by less are equal
 
 _COLUMN_OF_PAIR = ((np.arange(65536, dtype=np.uint64) * np.uint64(0x9E3779B1) >> np.uint64(13)) % np.uint64(TERMS - 1)).astype(np.int64)
 
@@ -62,9 +64,9 @@ class Neighbours:
             return np.full(len(weights), 0.5)
         cosine = self.project(weights) @ self.vectors.T
         k = min(NEIGHBOURS, cosine.shape[1])
-        near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-        similar = np.maximum(np.take_along_axis(cosine, near, 1), 1e-6)
-        return np.clip((similar * self.labels[near]).sum(1) / similar.sum(1), 0.0, 1.0)
+        last = np.partition(cosine, -k, axis=1)[:, -k, None]
+        votes = np.where(cosine >= last - TIE, np.maximum(cosine, 1e-6), 0.0)
+        return np.clip(votes @ self.labels / votes.sum(1), 0.0, 1.0)
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", max_per_label: int = MAX_PER_LABEL) -> Neighbours:

@@ -11,7 +11,8 @@ import sys
 from array import array
 from functools import lru_cache
 
-CACHED_WORDS = 600_000  # per Python worker; the cache starts anew beyond it
+CACHE_BYTES = 100_000_000  # of remembered words, per Python worker; the cache starts anew beyond it
+ENTRY_BYTES = 160  # what a remembered word takes besides its letters and ids
 
 _LETTERS = "a-zA-ZÀ-ÖØ-öø-ÿ"  # letters that normalising only lower-cases
 _SIMPLE = re.compile(f"([{_LETTERS}]+)([.,;:!?|%#$*&]*)").fullmatch
@@ -39,6 +40,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._words: dict[bytes, bytes] = {}  # a plain dict of bytes costs the garbage collector nothing
+        self._held = 0  # bytes
         # Words of plain letters need no normalising or splitting where the merges alone give the same ids.
         self._merge = self._tokenizer.model.tokenize
         split = self._tokenizer.pre_tokenizer
@@ -63,17 +65,22 @@ class WordEncoder:
         if marks:
             key = marks.encode()
             if key not in self._words:
-                self._words[key] = self._full(marks)
+                self._remember(key, self._full(marks))
             ids += self._words[key]
         return ids
 
+    def _remember(self, word: bytes, ids: bytes) -> None:
+        self._words[word] = ids
+        self._held += len(word) + len(ids) + ENTRY_BYTES
+
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if len(self._words) > CACHED_WORDS:
+        if self._held > CACHE_BYTES:
             self._words.clear()
+            self._held = 0
         words = text.encode().split()  # ASCII white space only
         for word in set(words).difference(self._words):
-            self._words[word] = self._encode_word(word)
+            self._remember(word, self._encode_word(word))
         return b"".join(map(self._words.__getitem__, words))
 
 
