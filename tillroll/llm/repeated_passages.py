@@ -12,7 +12,8 @@ with a Jaccard similarity of 0.8 or more are reported on both sides.
 Those two documents may hold only a phrase of the passage.  So wherever a
 stretch agrees with others in two functions and no passage was found there,
 the document is searched against all that agree in the same two, until it has
-a partner or none is left.  Such groups are searched in blocks of bounded size.
+a partner or none is left.  Groups with the same smallest document are searched
+as one, in blocks of bounded size.
 
 Null texts, empty ones and those shorter than a passage have none.  A document
 never matches itself; repeated rows of one id count as one document.
@@ -24,7 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.shingles import distinct, mixed, shingle_sequence
@@ -37,7 +38,9 @@ FUNCTIONS = 5
 ENOUGH = 2  # hash functions that must agree: 99 % of passages at the limit, all exact ones
 BLOCK = 1 << 20  # shingles whose windows are found together
 MIN_SIMILARITY = 0.8
-GROUP_SHINGLES = 1_000_000  # of a group, in one block
+GROUP_SHINGLES = 1_000_000  # of a group, in one chunk
+QUERIES = 8  # open stretches of a group for which another task is worth a copy of the group
+MORE_TASKS = 16  # such copies of a group at most; larger groups are cut by their shingles anyway
 #: Shingles that must match for each one that does not, at the ends of a stretch; the wider stretch is tried first.
 _BALANCES = (2, 4)
 DENSE = (8, 6)  # the same for a stretch and its other side, where both together just reach the similarity
@@ -266,17 +269,24 @@ def _more_places(source: DataFrame, agreements: DataFrame, shortest: int) -> Dat
     each = stored(
         agreements.join(wanted, "key", "left_semi").groupBy("key", "doc_id").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.max("open").alias("open"))
     )
-    # Keys with the same documents are one group.
-    groups = each.groupBy("key").agg(F.bit_xor(F.xxhash64("doc_id")).alias("g"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("key", "g")
+    # Texts that share a passage agree in many keys; those with the same smallest document are one group, so a pair meets about once.
+    groups = each.groupBy("key").agg(F.min("doc_id").alias("g"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("key", "g")
     members = stored(each.join(groups, "key").groupBy("g", "doc_id").agg(
         F.greatest(F.min("lo") - shortest, F.lit(0)).alias("lo"), (F.max("hi") + shortest).alias("hi"), F.max("open").alias("open")
     ))
-    blocks = members.groupBy("g").agg(F.ceil(F.sum(F.col("hi") - F.col("lo")) / GROUP_SHINGLES).cast("long").alias("blocks"))
-    own, every = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    member = members.join(blocks, "g").withColumn("own", own)
-    # Every block of open stretches meets every block of the group; a task holds one of each.
-    as_target = member.select("g", "doc_id", "lo", "hi", F.explode(every).alias("i"), F.col("own").alias("j"), F.lit(False).alias("query"))
-    as_query = member.filter("open").select("g", "doc_id", "lo", "hi", F.col("own").alias("i"), F.explode(every).alias("j"), F.lit(True).alias("query"))
+    chunks = F.ceil(F.sum(F.col("hi") - F.col("lo")) / GROUP_SHINGLES).cast("long")
+    tasks = F.ceil(F.least(F.count_if("open") / QUERIES, F.lit(MORE_TASKS))).cast("long")
+    member = members.join(members.groupBy("g").agg(chunks.alias("chunks"), F.greatest(chunks, tasks).alias("blocks")), "g")
+
+    def own(parts: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(parts))
+
+    def every(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+
+    # Every block of open stretches meets every chunk of the group; a task holds one of each.
+    as_target = member.select("g", "doc_id", "lo", "hi", every("blocks").alias("i"), own("chunks").alias("j"), F.lit(False).alias("query"))
+    as_query = member.filter("open").select("g", "doc_id", "lo", "hi", own("blocks").alias("i"), every("chunks").alias("j"), F.lit(True).alias("query"))
     places = as_target.unionByName(as_query).groupBy("doc_id").agg(F.collect_list(F.struct("g", "i", "j", "query", "lo", "hi")).alias("places"))
     fields = [("g", pa.int64()), ("i", pa.int64()), ("j", pa.int64()), ("query", pa.bool_()), ("lo", pa.int64()), ("hi", pa.int64())]
     schema = pa.schema([("doc_id", pa.int64()), *fields, ("shingles", pa.binary())])
