@@ -1,6 +1,8 @@
 """Itemsets and rules on baskets rebuilt from published supports, and threshold edges."""
 
 import math
+import random
+from itertools import combinations
 
 import pytest
 
@@ -71,3 +73,26 @@ def test_labels_cut_long_items(spark):
     from tillroll.functions.text import itemset_label
 
     assert df.select(itemset_label("items").alias("l")).first().l == "B & " + "X" * 30 + ".."
+
+
+def test_long_itemsets_are_sought_only_where_frequent_pairs_meet(spark, monkeypatch):
+    draw = random.Random(5)
+    groups = [(tuple(draw.sample("ABCDEFGH", 2)), 1) for _ in range(150)] + [(("A", "B", "C", "D"), 30), (("A", "B", "E"), 20)]
+    bsk = _baskets(spark, groups).cache()
+    seen = []
+
+    class Growth(rules.FPGrowth):
+        def fit(self, dataset, params=None):
+            seen.append(dataset.count())
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(rules, "FPGrowth", Growth)
+    found = {tuple(r.itemset): r.basket_count for r in rules.frequent_itemsets(bsk, 0.1).collect()}
+    counts = {}
+    for row in bsk.collect():
+        for size in range(1, 5):
+            for part in combinations([x for x in row["items"] if len(x) == 1], size):
+                counts[part] = counts.get(part, 0) + 1
+    assert found == {k: v for k, v in counts.items() if v >= 20}
+    assert max(map(len, found)) == 4
+    assert seen == [50]
