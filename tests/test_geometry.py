@@ -212,3 +212,19 @@ def test_centroid_distance_table(pts):
     cent = validation.centroids(pts, ["x", "y"], "label")
     rows = validation.centroid_distances(cent, ["x", "y"], "label").collect()
     assert len(rows) == 9 and all(r.distance == 0 for r in rows if r.label_a == r.label_b)
+
+
+@pytest.mark.parametrize("p", [1.0, 2.0, 2.5, 3.0])
+def test_distance_sums_over_several_blocks_and_tiles(spark, monkeypatch, p):
+    monkeypatch.setattr(validation, "BLOCK_POINTS", 40)
+    draw = np.random.default_rng(3)
+    xy, labels = draw.normal(size=(150, 2)).round(1), draw.choice(["a", "b", "c"], 150)
+    rows = [(i, float(x), float(y), str(label)) for i, ((x, y), label) in enumerate(zip(xy, labels))]
+    df = spark.createDataFrame(rows, "customer_id long, x double, y double, label string")
+    sums, points = validation.label_distance_sums(df, ["x", "y"], "label", p=p)
+    found = {(r.customer_id, r._ref_label): (r._sum, r._w) for r in points.join(sums, "_pt").collect()}
+    apart = (np.abs(xy[:, None] - xy[None]) ** p).sum(axis=2) ** (1 / p)
+    assert len(found) == 450
+    for (i, label), (total, weight) in found.items():
+        assert total == pytest.approx(apart[i, labels == label].sum(), rel=1e-9)
+        assert weight == (labels == label).sum()
