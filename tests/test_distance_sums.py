@@ -1,9 +1,10 @@
-"""Distance sums of many points: right, and without meeting all pairs."""
+"""Distance sums and medoids of many points: right, and without meeting all pairs."""
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tillroll.operators import distance_sums, validation
+from tillroll.operators import clustering, distance_sums, validation
 
 
 def _points(spark, n):
@@ -37,3 +38,20 @@ def test_distance_sums_do_not_meet_all_pairs(spark):
     stored = spark.range(n).selectExpr("id AS _pt", "string(id % 3) AS _label", "1D AS _w", "randn(1) AS x", "randn(2) AS y")
     assert distance_sums.cell_distance_sums(stored, ["x", "y"], 2.0, counted).count() == 3 * n
     assert 0 < met.value < n * n / 8
+
+
+@pytest.mark.parametrize("p", [1.0, 2.0, 3.0])
+def test_medoid_is_the_most_central_member(spark, monkeypatch, p):
+    monkeypatch.setattr(clustering, "TRIALS", 16)
+    xy, _, df = _points(spark, 1200)
+    twice = df.unionByName(df.filter("customer_id < 300").withColumn("customer_id", df.customer_id + 5000))
+    places = twice.groupBy("x", "y").agg(F.min("customer_id").alias("customer_id"), F.count("x").alias("_w"))
+    medoids = [(0.0, 0.0), (3.0, 1.0)]
+    found = clustering.central_members(places, ["x", "y"], medoids, p, "customer_id")
+    apart = (np.abs(xy[:, None] - xy[None]) ** p).sum(axis=2) ** (1 / p)
+    cluster = np.array([(np.abs(xy - m) ** p).sum(axis=1) for m in medoids]).argmin(axis=0)
+    weight = np.where(np.arange(len(xy)) < 300, 2, 1)
+    for i in (0, 1):
+        members = np.flatnonzero(cluster == i)
+        sums = apart[np.ix_(members, members)] @ weight[members]
+        assert found[i][0] == members[sums.argmin()]
