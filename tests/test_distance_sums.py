@@ -55,3 +55,11 @@ def test_medoid_is_the_most_central_member(spark, monkeypatch, p):
         members = np.flatnonzero(cluster == i)
         sums = apart[np.ix_(members, members)] @ weight[members]
         assert found[i][0] == members[sums.argmin()]
+
+
+def test_seeds_of_fewer_centres_come_first(spark):
+    _, _, df = _points(spark, 400)
+    alone = clustering.kmeans_runs(df, ["x", "y"], [(2, 7)])[0]
+    beside = clustering.kmeans_runs(df, ["x", "y"], [(5, 7), (2, 7)])[1]
+    assert beside.iterations == alone.iterations
+    assert np.allclose(beside.centers, alone.centers) and beside.inertia == pytest.approx(alone.inertia)
