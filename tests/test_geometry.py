@@ -119,6 +119,28 @@ def test_batched_kmeans_runs_are_fixed_points_and_independent(spark):
                 assert np.allclose(xy[lab == c].mean(axis=0), centres[c], atol=1e-3)
 
 
+def test_k_means_seeds_win_an_exponential_race(spark):
+    xy = np.round(np.random.default_rng(3).normal(size=(60, 2)), 1)
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(xy)], "customer_id long, x double, y double")
+    runs = [(3, 5), (6, 8)]
+    for (k, seed), found in zip(runs, clustering._plus_plus_seeds(df, ["x", "y"], runs, "customer_id")):
+        want = []
+        for step in range(k):
+            u = np.array([r[0] for r in df.orderBy("customer_id").select(clustering._uniform("customer_id", seed, step)).collect()])
+            if want:
+                d2 = np.min([((xy - c) ** 2).sum(axis=1) for c in want], axis=0)
+                u = np.array([-np.log(v) / d if d > 0 else np.inf for v, d in zip(u, d2)])
+            want.append(xy[u.argmin()])
+        assert np.array_equal(np.array(found), np.array(want))
+
+
+def test_points_of_many_passes_lie_in_few_parts(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "TASK_POINTS", 10)
+    monkeypatch.setattr(clustering, "MOST_POINTS", 100)
+    assert clustering.evenly_stored(spark.range(1000)).rdd.getNumPartitions() == 10
+    assert clustering.evenly_stored(spark.range(25)).rdd.getNumPartitions() == 3
+
+
 def _brute_kdist(xy, k):
     d = np.sqrt(((xy[:, None, :] - xy[None, :, :]) ** 2).sum(axis=2))
     return np.sort(d, axis=1)[:, k - 1]
