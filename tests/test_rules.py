@@ -5,7 +5,9 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillroll.functions.text import WHITE_SPACE_CLASS, normalize_item
 from tillroll.operators import rules
 
 G, P, R = "GREEN REGENCY TEACUP AND SAUCER", "PINK REGENCY TEACUP AND SAUCER", "ROSES REGENCY TEACUP AND SAUCER"
@@ -96,3 +98,13 @@ def test_long_itemsets_are_sought_only_where_frequent_pairs_meet(spark, monkeypa
     assert found == {k: v for k, v in counts.items() if v >= 20}
     assert max(map(len, found)) == 4
     assert seen == [50]
+
+
+def test_item_names_lose_exactly_the_white_space_at_their_ends(spark):
+    chars = [chr(c) for c in (*range(1, 0xD800), *range(0xE000, 0x10000))]
+    df = spark.createDataFrame([(c, f"{c}a{c}b{c} ") for c in chars], "c string, name string")
+    spaces = F.col("c").rlike(f"^{WHITE_SPACE_CLASS}$")
+    whole = F.upper(F.when(spaces, F.concat(F.lit("a"), "c", F.lit("b"))).otherwise(F.concat("c", F.lit("a"), "c", F.lit("b"), "c")))
+    assert df.filter(normalize_item("name") != whole).count() == 0
+    # Trimming needs no regular expression, which would cost more than reading the lines.
+    assert "regexp" not in df.select(normalize_item("name"))._jdf.queryExecution().toString()

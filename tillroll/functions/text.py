@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 # U+0085, and every space separator (no-break spaces included).  ``trim``
 # removes only the plain space.
 WHITE_SPACE_CLASS = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\p{Z}]"
-_EDGE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# The same characters one by one: trimming them is much faster than a regular expression.
+WHITE_SPACE = "\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85 \xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def normalize_item(col: Column | str) -> Column:
     """Strip Unicode white space at both ends, then upper-case by Unicode rules."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.regexp_replace(c, _EDGE_SPACE, ""))
+    return F.upper(F.btrim(c, F.lit(WHITE_SPACE)))
 
 
 def cut_text(col: Column | str, width: int, suffix: str = "") -> Column:
