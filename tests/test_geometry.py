@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators import clustering, density, hierarchy, reduction, validation
 from tillroll.plans import reduce as reduce_jobs
@@ -126,7 +127,7 @@ def test_k_means_seeds_win_an_exponential_race(spark):
     for (k, seed), found in zip(runs, clustering._plus_plus_seeds(df, ["x", "y"], runs, "customer_id")):
         want = []
         for step in range(k):
-            u = np.array([r[0] for r in df.orderBy("customer_id").select(clustering._uniform("customer_id", seed, step)).collect()])
+            u = np.array([r[0] for r in df.orderBy("customer_id").select(clustering._uniform("customer_id", F.lit(seed).cast("long"), step)).collect()])
             if want:
                 d2 = np.min([((xy - c) ** 2).sum(axis=1) for c in want], axis=0)
                 u = np.array([-np.log(v) / d if d > 0 else np.inf for v, d in zip(u, d2)])
