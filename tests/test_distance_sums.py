@@ -1,10 +1,14 @@
 """Distance sums and medoids of many points: right, and without meeting all pairs."""
 
+import threading
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import clustering, distance_sums, validation
+from tillroll.session import side_by_side
 
 
 def _points(spark, n):
@@ -63,3 +67,30 @@ def test_seeds_of_fewer_centres_come_first(spark):
     beside = clustering.kmeans_runs(df, ["x", "y"], [(5, 7), (2, 7)])[1]
     assert beside.iterations == alone.iterations
     assert np.allclose(beside.centers, alone.centers) and beside.inertia == pytest.approx(alone.inertia)
+
+
+def test_kmeans_needs_fewer_passes_than_iterations(spark, monkeypatch):
+    xy, _, df = _points(spark, 1500)
+    passes, seen = [], clustering._center_passes
+    monkeypatch.setattr(clustering, "_center_passes", lambda *args: passes.append(1) or seen(*args))
+    monkeypatch.setattr(clustering, "NEAR_POINTS", 200)
+    fit = clustering.kmeans_runs(df, ["x", "y"], [(6, 3)])[0]
+    centers = np.array(clustering._plus_plus_seeds(df, ["x", "y"], [(6, 3)], "customer_id")[0])
+    for iterations in range(1, 300):
+        nearest = ((xy[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
+        moved = np.array([xy[nearest == i].mean(axis=0) for i in range(6)])
+        shift, centers = np.sqrt(((moved - centers) ** 2).sum(axis=1).max()), moved
+        if shift <= clustering.KMEANS_TOL:
+            break
+    assert fit.iterations == iterations and np.allclose(fit.centers, centers)
+    assert len(passes) < iterations
+
+
+def test_independent_steps_run_at_the_same_time(spark):
+    together = threading.Barrier(2, timeout=60)
+
+    def step(n):
+        together.wait()
+        return spark.range(n).count()
+
+    assert side_by_side(spark, [partial(step, 3), partial(step, 5)]) == [3, 5]
