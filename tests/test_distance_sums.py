@@ -86,6 +86,17 @@ def test_kmeans_needs_fewer_passes_than_iterations(spark, monkeypatch):
     assert len(passes) < iterations
 
 
+def test_members_measured_before_lead_to_the_same_medoids(spark):
+    _, _, df = _points(spark, 900)
+    places = df.withColumn("_w", F.lit(1))
+    hints = []
+    clustering.central_members(places, ["x", "y"], [(0.0, 0.0), (3.0, 1.0)], 2.0, "customer_id", hints)
+    assert hints
+    medoids = [(0.2, 0.1), (2.5, 1.0)]
+    fresh = clustering.central_members(places, ["x", "y"], medoids, 2.0, "customer_id")
+    assert clustering.central_members(places, ["x", "y"], medoids, 2.0, "customer_id", hints) == fresh
+
+
 def test_independent_steps_run_at_the_same_time(spark):
     together = threading.Barrier(2, timeout=60)
 
