@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import WHITE_SPACE_CLASS, normalize_item
-from tillroll.operators import rules
+from tillroll.operators import baskets, rules
 
 G, P, R = "GREEN REGENCY TEACUP AND SAUCER", "PINK REGENCY TEACUP AND SAUCER", "ROSES REGENCY TEACUP AND SAUCER"
 
@@ -108,3 +108,24 @@ def test_item_names_lose_exactly_the_white_space_at_their_ends(spark):
     assert df.filter(normalize_item("name") != whole).count() == 0
     # Trimming needs no regular expression, which would cost more than reading the lines.
     assert "regexp" not in df.select(normalize_item("name"))._jdf.queryExecution().toString()
+
+
+def test_lines_of_one_large_account_are_spread_over_tasks(spark):
+    lines = [(f"inv{i}", 1 if i % 5 else i, f"ITEM {i}") for i in range(400)] + [("none", None, "ITEM")]
+    labels = [(1, "Loyal"), (5, "Lost"), (5, "At Risk"), (10, None), (None, "Lost")]
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = baskets.attach_segments(
+            spark.createDataFrame(lines, "invoice_no string, customer_id long, description string"),
+            spark.createDataFrame(labels, "customer_id long, segment string"),
+        )
+        rows = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    want = [(1, f"inv{i}", "Loyal") for i in range(400) if i % 5] + [(5, "inv5", "At Risk"), (5, "inv5", "Lost")]
+    assert sorted((r.customer_id, r.invoice_no, r.segment) for r in rows) == sorted(want)
+    assert len({r.task for r in rows if r.customer_id == 1}) > 1

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import normalize_item
 from tillroll.operators.ranking import ordinal_rank
 
+ACCOUNT_PARTS = 8  # parts over which the lines of one customer are spread
+
 
 def with_items(lines: DataFrame, col: str = "description") -> DataFrame:
     """Lines with a non-null description, plus ``item`` = the normalised name."""
@@ -25,12 +27,14 @@ def with_items(lines: DataFrame, col: str = "description") -> DataFrame:
 def attach_segments(lines: DataFrame, labels: DataFrame, label: str = "segment") -> DataFrame:
     """Lines of labelled customers only, with their label (a many-to-one join).
 
-    The label table has one row per customer; AQE picks a broadcast when it is
-    small and a sort-merge join otherwise.
+    One account can hold a large share of all lines, so every customer's lines
+    are spread by invoice over ``ACCOUNT_PARTS`` parts, and the label table is
+    repeated for each.  The join hashes the labels, so no task sorts its lines.
     """
-    return lines.join(labels.select("customer_id", label), "customer_id", "inner").filter(
-        F.col(label).isNotNull()
-    )
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ACCOUNT_PARTS - 1).cast("long")))
+    repeated = labels.filter(F.col(label).isNotNull()).select("customer_id", label, parts.alias("_part"))
+    spread = lines.withColumn("_part", F.pmod(F.xxhash64("invoice_no"), F.lit(ACCOUNT_PARTS).cast("long")))
+    return spread.join(repeated.hint("shuffle_hash"), ["customer_id", "_part"]).drop("_part")
 
 
 def baskets(lines: DataFrame, min_items: int = 2, by: Sequence[str] = ()) -> DataFrame:
