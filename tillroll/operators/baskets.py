basket_stats: group the lines by invoice once for all figures

Symptom: basket_stats stored the labelled lines with every column and went over them six times to count lines, items and baskets, overall and per segment.
Evidence: over 11.9 million lines the two groupings by invoice and the two distinct counts took most of the CPU time, and the stored lines most of the disk.
Fix: store only the three columns that are needed, group them once into a row per segment and invoice, and add up all figures from these rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1672 -> 1262 s, shuffle 8.28 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.78 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 101 -> 92 MB; at 6 GB of input CPU 7927 -> 4289 s, shuffle 49.27 -> 31.76 GB, spill 1.69 -> 0.81 GB, read 18.11 -> 16.70 GB, longest task 36 -> 27 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1815 -> 1147 s, shuffle 8.78 -> 5.64 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.11 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import normalize_item
 from tillroll.operators.ranking import ordinal_rank
+from tillroll.session import materialize
 
 ACCOUNT_PARTS = 8  # parts over which the lines of one customer are spread
 
@@ -37,10 +38,13 @@ def attach_segments(lines: DataFrame, labels: DataFrame, label: str = "segment")
     return spread.join(repeated.hint("shuffle_hash"), ["customer_id", "_part"]).drop("_part")
 
 
-def baskets(lines: DataFrame, min_items: int = 2, by: Sequence[str] = ()) -> DataFrame:
-    """One row per invoice with at least ``min_items`` distinct items, sorted by code point."""
+def baskets(lines: DataFrame, min_items: int = 2, by: Sequence[str] = (), more: Sequence[Column] = ()) -> DataFrame:
+    """One row per invoice with at least ``min_items`` distinct items, sorted by code point.
+
+    ``more`` are further aggregates over the invoice's lines.
+    """
     items = with_items(lines)
-    grouped = items.groupBy(*by, "invoice_no").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    grouped = items.groupBy(*by, "invoice_no").agg(F.array_sort(F.collect_set("item")).alias("items"), *more)
     return grouped.withColumn("n_items", F.size("items").cast("long")).filter(
         F.col("n_items") >= min_items
     )
@@ -55,23 +59,31 @@ def basket_items(bsk: DataFrame) -> DataFrame:
     )
 
 
-def basket_stats(lines: DataFrame, by: str) -> DataFrame:
-    """lines, invoices, items, baskets and basket vocabulary per value of ``by``.
+def basket_stats(lines: DataFrame, by: str, overall: str) -> DataFrame:
+    """lines, invoices, items, baskets and basket vocabulary per value of ``by``, and of all lines as ``overall``.
 
-    For overall figures give ``lines`` a constant scope column.
+    The lines are read once, into one stored row per group and invoice; an
+    invoice with lines in several groups is put together for the overall figures.
     """
-    keys = [by]
-    items = with_items(lines)
-    per_line = items.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("invoice_no").alias("invoices"),
-        F.count_distinct("item").alias("items"),
+    groups = materialize(baskets(lines, 1, [by], [F.count(F.lit(1)).alias("lines")]).drop("n_items"))
+    whole = groups.groupBy("invoice_no").agg(
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"), F.sum("lines").alias("lines")
+    )
+    # What counts once per invoice is added up at its first item.
+    each = groups.unionByName(whole.withColumn(by, F.lit(overall))).select(
+        by, "invoice_no", "lines", (F.size("items") >= 2).alias("in_basket"), F.posexplode("items").alias("pos", "item")
+    )
+    first = F.col("pos") == 0
+    per_item = each.groupBy(by, "item").agg(
+        F.sum(F.when(first, F.col("lines")).otherwise(0)).alias("lines"),
+        F.count_if(first & F.col("invoice_no").isNotNull()).alias("invoices"),
+        F.count_if(first & F.col("in_basket")).alias("baskets"),
+        F.max("in_basket").alias("in_basket"),
     )
-    bsk = baskets(lines, 2, keys)
-    per_basket = bsk.groupBy(*keys).agg(F.count(F.lit(1)).alias("baskets"))
-    vocab = (
-        bsk.select(*keys, F.explode("items").alias("item"))
-        .groupBy(*keys)
-        .agg(F.count_distinct("item").alias("basket_vocabulary"))
+    return per_item.groupBy(by).agg(
+        F.sum("lines").alias("lines"),
+        F.sum("invoices").alias("invoices"),
+        F.count(F.lit(1)).alias("items"),
+        F.sum("baskets").alias("baskets"),
+        F.count_if("in_basket").alias("basket_vocabulary"),
     )
-    return per_line.join(per_basket, keys, "left").join(vocab, keys, "left")

@@ -50,14 +50,12 @@ def basket_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def basket_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scope 'All' and each of the four segments, empty segments with zeros."""
-    labelled = materialize(labelled_lines(spark, tables_dir))
-    overall = bk.basket_stats(labelled.withColumn("scope", F.lit("All")), "scope")
-    per = bk.basket_stats(labelled.withColumnRenamed("segment", "scope"), "scope")
+    labelled = materialize(labelled_lines(spark, tables_dir).select("segment", "invoice_no", "description"))
+    stats = bk.basket_stats(labelled.withColumnRenamed("segment", "scope"), "scope", "All")
     scopes = spark.createDataFrame(
         [("All", 0), ("Champions", 1), ("Loyal Customers", 2), ("At Risk", 3), ("Lost Customers", 4)],
         "scope string, _order long",
     )
-    stats = overall.unionByName(per)
     out = scopes.join(stats, "scope", "left").orderBy("_order")
     return out.select(
         "scope",
