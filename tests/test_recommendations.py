@@ -2,7 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tillroll.operators import recommend
+from tillroll.plans import mine
 
 RULE = "antecedent array<string>, consequent array<string>, lift double, confidence double"
 
@@ -45,3 +48,27 @@ def test_without_rules_or_purchases(spark):
     assert recommend.suggest_products(owned, rules.limit(0)).count() == 0
     assert recommend.suggest_products(owned.limit(0), rules).count() == 0
     assert [tuple(r) for r in recommend.suggest_products(owned, rules).collect()] == [(1, "B", 1, 2.0, 0.5)]
+
+
+def test_purchases_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(text):
+        read.add(1)
+        return text
+
+    bought = [(1, "A"), (1, "B"), (2, "A"), (2, "C"), (3, "D")]
+    owned = spark.createDataFrame(bought, "customer_id long, item string").coalesce(1)
+    rules = spark.createDataFrame([(["A"], ["C"], 2.0, 0.5), (["A", "B"], ["C"], 3.0, 0.4)], RULE)
+    got = recommend.suggest_products(owned.withColumn("item", seen.asNondeterministic()("item")), rules)
+    assert [tuple(r) for r in got.collect()] == [(1, "C", 2, 3.0, 0.5)]
+    assert read.value == len(bought)
+
+
+def test_lines_are_cleaned_once(spark, small_tables, monkeypatch):
+    cleaned = []
+    clean_lines = mine.clean_lines
+    monkeypatch.setattr(mine, "clean_lines", lambda *args: cleaned.append(args) or clean_lines(*args))
+    mine.recommend_products(spark, small_tables)
+    assert len(cleaned) == 1

recommend_products: clean the lines once and keep only purchases that rules name

Symptom: recommend_products cleaned the invoice lines twice, for purchases and for rules, and stored every purchase of every customer, which it then read four times.
Evidence: Spark's event log over 1.19 million lines shows six scans of the table; most purchases are of items that stand in no rule.
Fix: take purchases and baskets from the same clean lines, find the rules first and keep only purchases of items in them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1333 -> 899 s, shuffle 5.65 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.11 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 6025 -> 3663 s, shuffle 33.79 -> 9.78 GB, spill 0.00 -> 0.00 GB, read 18.35 -> 13.29 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 986 -> 933 s, shuffle 4.62 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.33 GB, longest task 12 -> 27 s, peak JVM execution memory of a task 336 -> 135 MB.

@@ -39,12 +39,16 @@ def suggest_products(owned: DataFrame, rules: DataFrame) -> DataFrame:
     """(customer_id, item, rules, lift, confidence): items not yet bought in the consequent of a rule that applies.
 
     ``rules`` counts these rules; lift and confidence are the highest among them.
+    Purchases are read once and only those of items in some rule are kept.
     """
     offers = materialize(
         rules.select("antecedent", F.explode("consequent").alias("item"), "lift", "confidence")
         .groupBy(F.col("antecedent").alias("items"), "item")
         .agg(F.count(F.lit(1)).alias("rules"), F.max("lift").alias("lift"), F.max("confidence").alias("confidence"))
     )
+    # Rules consist of frequent items, at most the mean basket size over the minimum support.
+    in_rules = offers.select(F.explode(F.concat("items", F.array("item"))).alias("item")).distinct()
+    owned = materialize(owned.join(F.broadcast(in_rules), "item", "left_semi"))
     reached = holding(owned, offers.select("items").distinct()).join(offers, "items")
     suggested = reached.groupBy("customer_id", "item").agg(
         F.sum("rules").alias("rules"), F.max("lift").alias("lift"), F.max("confidence").alias("confidence")

@@ -25,13 +25,13 @@ GLOBAL_MIN_LIFT = 1.5
 SEGMENT_RULE_COLUMNS = ("segment", *rl.RULE_COLUMNS, "used_fallback")
 
 
-def basket_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Baskets of the clean lines.
+def basket_table(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
+    """Baskets of the clean lines; a job that has these already gives them as ``clean``.
 
     Every clean line's customer is in the customer table, which is built from
     the same lines, so restricting to scored customers needs no join.
     """
-    return bk.baskets(clean_lines(spark, tables_dir))
+    return bk.baskets(clean_lines(spark, tables_dir) if clean is None else clean)
 
 
 def labelled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,9 +66,11 @@ def basket_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def global_itemsets(spark: SparkSession, tables_dir: str, min_support: float = GLOBAL_MIN_SUPPORT):
+def global_itemsets(
+    spark: SparkSession, tables_dir: str, min_support: float = GLOBAL_MIN_SUPPORT, clean: DataFrame | None = None
+):
     """(itemsets, N): the frequent itemsets of all baskets, stored once, and the basket count."""
-    bsk = materialize(basket_table(spark, tables_dir))
+    bsk = materialize(basket_table(spark, tables_dir, clean))
     n = bsk.count()
     return materialize(rl.frequent_itemsets(bsk, min_support, n)), n
 
@@ -78,8 +80,8 @@ def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itemsets
 
 
-def global_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    itemsets, n = global_itemsets(spark, tables_dir)
+def global_rules(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
+    itemsets, n = global_itemsets(spark, tables_dir, clean=clean)
     return rl.association_rules(itemsets, n, GLOBAL_MIN_LIFT).select(*rl.RULE_COLUMNS)
 
 
@@ -91,8 +93,8 @@ def mine_global_rules(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The products that each customer has not bought yet and the global rules suggest."""
-    owned = materialize(recommend.purchases(clean_lines(spark, tables_dir)))
-    return recommend.suggest_products(owned, global_rules(spark, tables_dir))
+    clean = clean_lines(spark, tables_dir)
+    return recommend.suggest_products(recommend.purchases(clean), global_rules(spark, tables_dir, clean))
 
 
 def segment_mining(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[dict]]:
