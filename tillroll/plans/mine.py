@@ -34,9 +34,9 @@ def basket_table(spark: SparkSession, tables_dir: str, clean: DataFrame | None =
     return bk.baskets(clean_lines(spark, tables_dir) if clean is None else clean)
 
 
-def labelled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def labelled_lines(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Clean lines with the customer's segment; unlabelled lines are dropped."""
-    clean = clean_lines(spark, tables_dir)
+    clean = clean_lines(spark, tables_dir) if clean is None else clean
     return bk.attach_segments(clean, customers(spark, tables_dir), "segment")
 
 
@@ -97,14 +97,16 @@ def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.suggest_products(recommend.purchases(clean), global_rules(spark, tables_dir, clean))
 
 
-def segment_mining(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[dict]]:
+def segment_mining(
+    spark: SparkSession, tables_dir: str, clean: DataFrame | None = None
+) -> tuple[DataFrame, list[dict]]:
     """Rules of every segment, and per segment the first-pass itemset count, rule count and retry flag.
 
     The loop runs over the rows of ``segment_params`` (one per segment); each
     pass is a distributed FP-growth over that segment's stored baskets.
     """
     params = segment_params(spark, tables_dir).orderBy("segment_order").collect()
-    return segment_mining_of(spark, labelled_lines(spark, tables_dir), params)
+    return segment_mining_of(spark, labelled_lines(spark, tables_dir, clean), params)
 
 
 def segment_mining_of(spark: SparkSession, labelled: DataFrame, params: list) -> tuple[DataFrame, list[dict]]:
@@ -119,24 +121,20 @@ def segment_mining_of(spark: SparkSession, labelled: DataFrame, params: list) ->
         bsk = seg_baskets.filter(F.col("segment") == F.lit(seg))
         itemsets = materialize(rl.frequent_itemsets(bsk, p["min_support"], n))
         n_itemsets = itemsets.count()
-        rules = rl.association_rules(itemsets, n, p["min_lift"]) if n_itemsets else None
-        used_fallback = False
-        if n_itemsets and not rules.take(1):
-            used_fallback = True
-            retry = materialize(rl.frequent_itemsets(bsk, p["min_support"] * p["fallback_factor"], n))
-            rules = rl.association_rules(retry, n, p["fallback_min_lift"])
-        if rules is None:
+        if not n_itemsets:
             report.append({"segment": seg, "itemsets": 0, "rules": 0, "used_fallback": False})
             continue
-        rules = materialize(
-            rules.select(
-                F.lit(seg).alias("segment"), *rl.RULE_COLUMNS, F.lit(used_fallback).alias("used_fallback")
-            )
-        )
-        report.append(
-            {"segment": seg, "itemsets": n_itemsets, "rules": rules.count(), "used_fallback": used_fallback}
+        rules = materialize(rl.association_rules(itemsets, n, p["min_lift"]).select(*rl.RULE_COLUMNS))
+        n_rules = rules.count()
+        used_fallback = n_rules == 0
+        if used_fallback:
+            retry = materialize(rl.frequent_itemsets(bsk, p["min_support"] * p["fallback_factor"], n))
+            rules = materialize(rl.association_rules(retry, n, p["fallback_min_lift"]).select(*rl.RULE_COLUMNS))
+            n_rules = rules.count()
+        report.append({"segment": seg, "itemsets": n_itemsets, "rules": n_rules, "used_fallback": used_fallback})
+        parts.append(
+            rules.select(F.lit(seg).alias("segment"), *rl.RULE_COLUMNS, F.lit(used_fallback).alias("used_fallback"))
         )
-        parts.append(rules)
     out = parts[0] if parts else _empty_segment_rules(spark)
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -206,10 +204,11 @@ def top_rule_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Itemsets (first pass) and rules, globally and per segment of ``segment_params``."""
-    itemsets, n = global_itemsets(spark, tables_dir)
+    clean = clean_lines(spark, tables_dir)
+    itemsets, n = global_itemsets(spark, tables_dir, clean=clean)
     n_itemsets = itemsets.count()
     n_rules = rl.association_rules(itemsets, n, GLOBAL_MIN_LIFT).count() if n_itemsets else 0
-    _, report = segment_mining(spark, tables_dir)
+    _, report = segment_mining(spark, tables_dir, clean)
     rows = [("All", n_itemsets, n_rules, False)] + [
         (r["segment"], r["itemsets"], r["rules"], r["used_fallback"]) for r in report
     ]
